@@ -46,7 +46,7 @@ def test_small_leaves_and_deep_search_agree(spark, small):
     """Forcing the quad-tree to refine down many levels gives the same answer."""
     store = tables.store(spark, small)
     shallow = {r.email: r.max_distance_meters for r in P.farthest_per_user(store, 5000.0).collect()}
-    deep = {r.email: r.max_distance_meters for r in P.farthest_per_user(store, 5000.0, leaf_pairs=1).collect()}
+    deep = {r.email: r.max_distance_meters for r in P.farthest_per_user(store, 5000.0, leaf_pairs=1, expand_budget=0).collect()}
     assert shallow.keys() == deep.keys()
     assert all(abs(shallow[e] - deep[e]) < 1e-6 for e in shallow)
 
@@ -58,6 +58,9 @@ def test_far_pairs_support_the_user_finding(spark, small):
     assert per_user.keys() == users.keys()
     assert all(abs(per_user[e] - users[e]) < 1e-3 for e in users)
     assert pairs.where(F.col("first_at") >= F.col("second_at")).count() == 0
+    deep = P.far_place_pairs(tables.store(spark, small), 5000.0, leaf_pairs=1, expand_budget=0)
+    shallow = P.far_place_pairs(tables.store(spark, small), 5000.0)
+    assert deep.count() == shallow.count()
 
 
 def test_approximate_users_within_stated_error(spark, small):
