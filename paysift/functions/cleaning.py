@@ -46,7 +46,7 @@ def normalize_phone(raw) -> Column:
     digits = F.regexp_replace(raw, r"[^0-9]", "")
     n = F.length(digits)
     return (
-        F.when(raw.rlike(r"^\+?91"), F.when(n >= 12, F.substring(digits, 3, 10)))
+        F.when(raw.startswith("91") | raw.startswith("+91"), F.when(n >= 12, F.substring(digits, 3, 10)))
         .when(raw.startswith("0"), F.when(n >= 11, F.substring(digits, 2, 10)))
         .otherwise(F.when(n == 10, digits))
     )
@@ -75,16 +75,19 @@ def parse_timestamp(raw) -> Column:
     """Parse ISO-like text to TIMESTAMP_NTZ; NULL for NULL or unparseable text.
 
     Accepts a date, optionally 'T' or a space and a time, an optional fraction (cut to
-    microseconds) and an optional zone designator that is ignored without shifting.
+    microseconds) and an optional zone designator that is ignored without shifting. One
+    regular expression validates the shape; the parts are then cut out by position, and
+    the calendar check is the cast itself.
     """
     raw = _col(raw)
-    date = F.regexp_extract(raw, TIMESTAMP_PATTERN, 1)
-    time = F.regexp_extract(raw, TIMESTAMP_PATTERN, 2)
-    frac = F.regexp_extract(raw, TIMESTAMP_PATTERN, 3)
+    rest = F.substring(raw, 21, 2147483647)
+    zone_at = F.least(*[F.when(F.locate(ch, rest) > 0, F.locate(ch, rest)) for ch in ("Z", "+", "-")])
+    fraction = F.when(zone_at.isNull(), rest).otherwise(F.substring(rest, F.lit(1), zone_at - 1))
     text = F.concat(
-        date,
-        F.when(time != "", F.concat(F.lit(" "), time)).otherwise(F.lit(" 00:00:00")),
-        F.when(frac != "", F.concat(F.lit("."), F.substring(frac, 1, 6))).otherwise(F.lit("")),
+        F.substring(raw, 1, 10),
+        F.lit(" "),
+        F.when(F.length(raw) >= 19, F.substring(raw, 12, 8)).otherwise(F.lit("00:00:00")),
+        F.when(F.substring(raw, 20, 1) == ".", F.concat(F.lit("."), F.substring(fraction, 1, 6))).otherwise(F.lit("")),
     )
     return F.when(raw.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 

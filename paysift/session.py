@@ -7,7 +7,6 @@ setting is absent (a laptop or a unit test) is a private temporary folder create
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,17 +54,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared work root (not created yet)."""
     root = checkpoint_root(spark)
-    path = f"{root}/paysift-{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/paysift-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the reliable checkpoint folder.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise a DataFrame as a Parquet table in the shared work folder and read it back.
 
-    Used where a plan is consumed twice and must see identical rows (for example,
-    partition-wise offsets after a global sort), and to cut long iterative lineages.
+    Used where a plan is consumed more than once and must see identical rows (for
+    example, partition-wise offsets after a global sort), and to keep iterative lineages
+    short. Unlike an RDD checkpoint of an uncached plan, the plan is computed once, and
+    the stored form is columnar.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
