@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import dedup, landing as L
+from paysift.session import cut_lineage, fresh_dir
 from paysift.sources import tables
 
 FILE_ORDER = ["arrived_at", "file_id", "line_no"]
@@ -53,14 +54,28 @@ def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.clean_rows(tables.landing(spark, base_dir))
 
 
+def quarantine_into(staged: DataFrame, error_table: str) -> DataFrame:
+    """Append the invalid records of ``staged`` (unchanged, with reasons) to the Parquet
+    error table at ``error_table``; returns the number quarantined per file.
+
+    The rows are materialised once, so the append and the counts agree.
+    """
+    rejected = cut_lineage(L.quarantine(staged), "quarantine")
+    rejected.write.mode("append").parquet(error_table)
+    return rejected.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
+
+
 def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed records failing phone or e-mail validation, unchanged, with reasons."""
-    return L.quarantine(tables.landing(spark, base_dir))
+    """Landed records failing phone or e-mail validation, unchanged, with reasons,
+    appended to a new error table and read back from it."""
+    table = fresh_dir(spark, "errors")
+    quarantine_into(tables.landing(spark, base_dir), table)
+    return spark.read.parquet(table)
 
 
 def rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected records per file and reason."""
-    q = quarantine_invalid(spark, base_dir)
+    q = L.quarantine(tables.landing(spark, base_dir))
     return q.groupBy("file_id", "reasons").agg(F.count(F.lit(1)).alias("rejected"))
 
 
