@@ -114,3 +114,17 @@ def test_layout_partitions_by_status_class(spark, small, tmp_path):
     assert listed == ["_SUCCESS", "status_class=Failed", "status_class=Success", "status_class=other"]
     plan = S.read_table(spark, target).where(F.col("status") == "Failed")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+def test_quarantine_appends_and_counts_per_file(spark, small, tmp_path):
+    from paysift.plans import landing
+    from paysift.sources import tables
+    staged = tables.landing(spark, small)
+    table = str(tmp_path / "errors")
+    counts = {r.file_id: r.quarantined for r in landing.quarantine_into(staged, table).collect()}
+    stored = spark.read.parquet(table)
+    assert stored.count() == sum(counts.values())
+    kept = {r.file_id: r["count"] for r in L.clean_rows(staged).groupBy("file_id").count().collect()}
+    landed = {r.file_id: r["count"] for r in staged.groupBy("file_id").count().collect()}
+    assert all(landed[f] == kept.get(f, 0) + counts.get(f, 0) for f in landed)
+    assert set(r.reasons for r in stored.select("reasons").distinct().collect()) <= {"phone", "email", "phone,email"}
