@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from paysift.session import cut_lineage
 
 
-def _ts_lit(value) -> Column:
+def timestamp_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal (wall-clock, independent of any zone setting); NULL means now."""
     if value is None:
         return F.localtimestamp()
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def with_status(df: DataFrame, status: str, column: str = "status") -> DataFrame:
@@ -29,7 +30,7 @@ def since(df: DataFrame, ts: str = "created_at", days: int = 365, as_of=None) ->
     ``as_of`` defaults to the current local time. The cutoff folds to a constant, so the
     predicate is pushed into the Parquet scan as a min/max filter.
     """
-    cutoff = _ts_lit(as_of) - F.make_dt_interval(F.lit(days))
+    cutoff = timestamp_literal(as_of) - F.make_dt_interval(F.lit(days))
     return df.where(F.col(ts) >= cutoff)
 
 

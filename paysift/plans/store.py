@@ -108,7 +108,7 @@ def approx_top_agents(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF, da
     """
     store = tables.store(spark, base_dir)
     daily = agent_daily_frame(store)
-    cutoff = R._ts_lit(as_of) - F.make_dt_interval(F.lit(days))
+    cutoff = R.timestamp_literal(as_of) - F.make_dt_interval(F.lit(days))
     whole = daily.where(F.col("day") > F.to_date(cutoff)).select(
         "agent_name", F.col("total_amount").cast("double").alias("t"))
     boundary = R.with_status(store, "Success").where(
