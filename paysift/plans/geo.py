@@ -182,14 +182,9 @@ def far_location_pairs(spark: SparkSession, base_dir: str, min_meters: float = F
 
 def rapid_far_location_users(spark: SparkSession, base_dir: str, max_gap_hours: float = 24.0,
                              min_meters: float = FAR_METRES) -> DataFrame:
-    """Users with two rows more than ``min_meters`` apart within ``max_gap_hours``."""
-    rows = P.located(tables.store(spark, base_dir))
-    pairs = P.pairs_within(rows, max_gap_hours, payload=["plat", "plon"])
-    pairs = pairs.where((F.col("a_plat") != F.col("b_plat")) | (F.col("a_plon") != F.col("b_plon")))
-    pairs = G.with_geodesic(pairs, "a_plat", "a_plon", "b_plat", "b_plon", "d")
-    far = pairs.where(F.col("d") > F.lit(min_meters))
-    return far.groupBy("email").agg(F.max("d").alias("max_distance_meters"),
-                                    F.count(F.lit(1)).alias("pair_count"))
+    """Users with two rows more than ``min_meters`` apart within ``max_gap_hours``, with
+    the largest such distance and the number of such pairs (see ``far_pairs_within``)."""
+    return P.far_pairs_within(tables.store(spark, base_dir), max_gap_hours, min_meters)
 
 
 def result_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
