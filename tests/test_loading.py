@@ -128,3 +128,18 @@ def test_quarantine_appends_and_counts_per_file(spark, small, tmp_path):
     landed = {r.file_id: r["count"] for r in staged.groupBy("file_id").count().collect()}
     assert all(landed[f] == kept.get(f, 0) + counts.get(f, 0) for f in landed)
     assert set(r.reasons for r in stored.select("reasons").distinct().collect()) <= {"phone", "email", "phone,email"}
+
+
+def test_merge_twice_changes_nothing_and_counts_agree(spark, small):
+    from paysift.sources import tables
+    staged, files, stored = tables.landing(spark, small), tables.landing_files(spark, small), tables.store(spark, small)
+    once, counts = ingest.merge_latest(staged, files, stored)
+    once = once.cache()
+    twice, counts2 = ingest.merge_latest(staged, files, once)
+    assert once.count() == twice.count() == once.select("transaction_id").distinct().count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert counts2.where((F.col("inserted") > 0) | (F.col("updated") > 0)).count() == 0
+    c = counts.agg(F.sum("inserted").alias("i"), F.sum("updated").alias("u")).collect()[0]
+    assert once.count() == stored.count() + c.i
+    changed = once.exceptAll(stored.select(*once.columns)).count()
+    assert changed == c.i + c.u
