@@ -143,3 +143,20 @@ def test_merge_twice_changes_nothing_and_counts_agree(spark, small):
     assert once.count() == stored.count() + c.i
     changed = once.exceptAll(stored.select(*once.columns)).count()
     assert changed == c.i + c.u
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    from paysift.plans import landing
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    outs = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            outs.append([
+                sorted(map(tuple, store.sort_desc(spark, small).collect())),
+                sorted(map(tuple, landing.dedup_first(spark, small).collect())),
+                sorted(map(tuple, ingest.ingest_transactions(spark, small).collect()), key=lambda r: r[0]),
+            ])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    assert outs[0] == outs[1]
