@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.operators import relational as R
+from paysift.session import cut_lineage
 from paysift.sources import tables
 
 REPORT_AS_OF = "2026-07-01 00:00:00"
@@ -137,10 +138,25 @@ def agent_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where(F.col("_spellings") >= 2).select("canonical", "variants", "txn_count")
 
 
-def approx_users_per_agent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct e-mails per agent (relative s.d. 1%)."""
+EXACT_BELOW = 5000
+
+
+def approx_users_per_agent(spark: SparkSession, base_dir: str, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct e-mails per agent: a HyperLogLog++ sketch (relative s.d. 1%) for large
+    agents, an exact count for agents whose estimate is below ``exact_below``.
+
+    Spark's sketch has no sparse mode, so a handful of register collisions shows as a
+    few per cent on tiny groups; counting those groups exactly costs a shuffle of their
+    (agent, e-mail) pairs only, which is bounded per group.
+    """
     s = tables.store(spark, base_dir)
-    return s.groupBy("agent_name").agg(F.approx_count_distinct("email", 0.01).cast("double").alias("users_estimate"))
+    est = s.groupBy("agent_name").agg(F.approx_count_distinct("email", 0.01).cast("double").alias("users_estimate"))
+    est = cut_lineage(est, "agent-users")
+    small = est.where(F.col("users_estimate") < exact_below).select(F.col("agent_name").alias("_a"))
+    pairs = s.select("agent_name", "email").join(small, s["agent_name"].eqNullSafe(small["_a"]), "left_semi")
+    exact = pairs.distinct().groupBy("agent_name").agg(F.count(F.lit(1)).cast("double").alias("_exact"))
+    out = est.join(exact, est["agent_name"].eqNullSafe(exact["agent_name"]), "left").drop(exact["agent_name"])
+    return out.select("agent_name", F.coalesce("_exact", "users_estimate").alias("users_estimate"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 2000) -> DataFrame:
