@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folder of each table written by ``cut_lineage`` in this run.
+_written: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def build_session(app: str = "paysift", cores: str = "*", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Local session with the settings the library assumes (UTC, AQE, no UI)."""
@@ -39,13 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir``; when unset, a private temporary folder is made
-    and registered, which is only appropriate for local runs.
+    and registered. That only works in local mode, so a cluster without the setting is
+    refused: its executors would not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="paysift-")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -67,8 +75,18 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the files of a table that ``cut_lineage`` returned, once nothing reads them any more."""
+    path = _written.pop(stored, None)
+    if path:
+        hpath, fs = _fs(stored.sparkSession, path)
+        fs.delete(hpath, True)
 
 
 def _fs(spark: SparkSession, path: str):
