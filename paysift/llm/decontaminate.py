@@ -12,6 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.llm.rows import without_ids
 from paysift.session import cut_lineage
 from paysift.sources.tables import table
 
@@ -79,8 +80,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, percent
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 13, percent: int = 5) -> DataFrame:
     """The documents, as given, that are not contaminated."""
-    bad = contamination(docs, benchmark, size, percent).where("contaminated").select(F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, docs["doc_id"] == F.col("bad_id"), "left_anti")
+    return without_ids(docs, contamination(docs, benchmark, size, percent).where("contaminated"))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:

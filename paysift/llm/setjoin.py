@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.llm.rows import with_ids
 from paysift.llm.text import Words, mix, slices, windows, words
 from paysift.operators.graph import connected_components
 from paysift.session import cut_lineage, release
@@ -88,16 +89,11 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n long, content long, prefix array<long>")
 
 
-#: Document ids that may be broadcast to fetch texts (16 MB); more than that are joined by a shuffle.
-BROADCAST_IDS = 1 << 21
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (src, dst) pairs whose whole texts are as similar as asked."""
     pairs = cut_lineage(pairs, "pairs")
     ids = cut_lineage(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "ids")
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi"), "texts")
+    texts = cut_lineage(with_ids(docs, ids), "texts")
     both = pairs.join(texts.toDF("src", "text"), "src").join(texts.toDF("dst", "other"), "dst")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -205,19 +205,34 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     return model._replace(weights=_regression(x, rows.column("y").to_numpy())) if len(x) else model
 
 
+def _scores(texts: pa.Array, model: Model) -> np.ndarray:
+    x = _figures(words(texts, True, SEPARATORS), model)
+    return 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
+
+
 def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) of every document, 0 to 1. Null and wordless texts get the score of an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            x = _figures(words(batch.column("text"), True, SEPARATORS), shared.value)
-            p = 1 / (1 + np.exp(-np.clip(x @ shared.value.weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(batch.column("text"), shared.value))],
+                                             ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
+    """The rows of ``docs``, as given, whose text scores below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_scores(batch.column("text"), shared.value) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """The quarter of the labels that is kept for measuring: crc32 of the id as text leaves 2 over 4."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
