@@ -1,8 +1,10 @@
 """Find and remove benchmark passages in training documents.
 
-The benchmark's passages of 13 normalised words form a hash set that every task gets by
-broadcast. Each document's own 13-word windows are looked up in it as whole strings, so a hit is
-exact and needs no second look at the text. All of it runs as built-in column functions.
+The benchmark's passages of normalised words form hash sets that every task gets by broadcast.
+A first scan looks up only every seventh run of seven words: whatever 13-word window stands in a
+document, one such run lies inside it, so no hit is missed. Documents with such a run, a few, then
+have all of their windows looked up as whole strings, which makes hits exact. All of it runs as
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm.rows import without_ids
+from paysift.llm.rows import with_ids, without_ids
 from paysift.session import cut_lineage
 from paysift.sources.tables import table
 
@@ -29,9 +31,9 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(low, F.lit(WORD), F.lit(0))
 
 
-def _windows(words: Column, size: int) -> Column:
-    """All runs of ``size`` consecutive words, each as one string."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1))).otherwise(F.array().cast("array<int>"))
+def _windows(words: Column, size: int, step: int = 1) -> Column:
+    """Every ``step``-th run of ``size`` consecutive words, each as one string."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1), F.lit(step))).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda at: F.array_join(F.slice(words, at, size), " "))
 
 
@@ -43,10 +45,23 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> Dat
                                       .otherwise(_windows(F.col("words"), size))).alias("window")).distinct()
     windows = cut_lineage(windows, "windows")
     lengths = {r[0]: r[1] for r in windows.groupBy("length").count().collect()}
-    known = F.broadcast(windows) if sum(lengths.values()) <= BROADCAST_WINDOWS else windows
+    checked = lambda df, n: F.broadcast(df) if n <= BROADCAST_WINDOWS else df
+    known = checked(windows, sum(lengths.values()))
     texts = docs.select("doc_id", _words(F.col("text").cast("string")).alias("words"))
+    suspects, step = None, {n: (n + 1) // 2 for n in lengths}
+    for length, count in sorted(lengths.items()):
+        run = length - step[length] + 1
+        runs = windows.where(F.col("length") == length) \
+                      .select(F.explode(_windows(F.split("window", " "), run)).alias("run")).distinct()
+        found = texts.select("doc_id", F.explode(_windows(F.col("words"), run, step[length])).alias("run")) \
+                     .join(checked(runs, count * step[length]), "run", "left_semi").select("doc_id")
+        suspects = found if suspects is None else suspects.unionByName(found)
+    if suspects is None:
+        return docs.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit("").alias("item_id")).limit(0)
+    texts = with_ids(docs.select("doc_id", "text"), cut_lineage(suspects.distinct(), "suspects")) \
+        .select("doc_id", _words(F.col("text").cast("string")).alias("words"))
     hits = None
-    for length in sorted(lengths) or [size]:
+    for length in sorted(lengths):
         found = texts.select("doc_id", F.posexplode(_windows(F.col("words"), length)).alias("start", "window")) \
                      .join(known.where(F.col("length") == length), "window").select("doc_id", "start", "length", "item_id")
         hits = found if hits is None else hits.unionByName(found)
