@@ -90,22 +90,19 @@ def with_geodesic(df: DataFrame, lat1, lon1, lat2, lon2, out: str) -> DataFrame:
 
 
 def sphere_distance(lat1, lon1, lat2, lon2) -> Column:
-    """Haversine distance on the osculating sphere of the WGS84 ellipsoid.
+    """Distance in metres by Lambert's formula: a great circle over reduced latitudes, corrected
+    for the flattening of the WGS84 ellipsoid.
 
-    The radius is Euler's radius of curvature at the mid-latitude in the direction of
-    travel, which keeps the relative error far below 0.5% at every scale while costing a
-    single closed-form expression (no iteration).
+    One closed-form expression without iteration. Both correction terms are bounded, also
+    between nearly antipodal points, where the relative error is largest and below 0.5%.
     """
-    p1, p2 = _rad(lat1), _rad(lat2)
+    reduced = lambda lat: F.atan(F.lit(1 - WGS84_F) * F.tan(_rad(lat)))
+    b1, b2 = reduced(lat1), reduced(lat2)
     dl = _rad(F.pmod(_col(lon2).cast("double") - _col(lon1).cast("double") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
-    h = F.sin((p2 - p1) / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
-    central = F.lit(2.0) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-    e2 = WGS84_F * (2 - WGS84_F)
-    pm = (p1 + p2) / 2
-    w = F.sqrt(F.lit(1.0) - F.lit(e2) * F.sin(pm) ** 2)
-    n_rad = F.lit(WGS84_A) / w
-    m_rad = F.lit(WGS84_A * (1 - e2)) / (w * w * w)
-    az = F.atan2(F.sin(dl) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(dl))
-    ca2 = F.cos(az) ** 2
-    radius = F.lit(1.0) / (ca2 / m_rad + (F.lit(1.0) - ca2) / n_rad)
-    return central * radius
+    mean, half = (b1 + b2) / 2, (b2 - b1) / 2
+    h = F.least(F.lit(1.0), F.sin(half) ** 2 + F.cos(b1) * F.cos(b2) * F.sin(dl / 2) ** 2)
+    central = F.lit(2.0) * F.asin(F.sqrt(h))
+    part = lambda top, bottom: F.when(bottom > 1e-15, F.least(F.lit(1.0), top / bottom)).otherwise(0.0)
+    x = (central - F.sin(central)) * part((F.sin(mean) * F.cos(half)) ** 2, 1 - h)
+    y = (central + F.sin(central)) * part((F.cos(mean) * F.sin(half)) ** 2, h)
+    return F.lit(WGS84_A) * (central - F.lit(WGS84_F / 2) * (x + y))

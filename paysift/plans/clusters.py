@@ -76,7 +76,7 @@ def failure_clusters(spark: SparkSession, base_dir: str, cell_degrees: float = 0
     failed = _with_cells(failed, cell_degrees).where(F.col("cell_lat").isNotNull())
     counts = failed.groupBy("cell_lat", "cell_lon").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("lat").cast("double")).alias("sum_lat"), F.sum(F.col("lon").cast("double")).alias("sum_lon"))
+        F.sum(G.fold_lat("lat").cast("double")).alias("sum_lat"), F.sum(G.fold_lon("lon").cast("double")).alias("sum_lon"))
     dense = counts.where(F.col("n") >= min_failures).withColumn("node", F.struct("cell_lat", "cell_lon"))
     comp = connected_components(_touching_cells(dense), dense.select(F.col("node").alias("id")))
     members = dense.join(comp.select(F.col("id").alias("node"), "component"), "node")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.operators import relational as R
-from paysift.session import cut_lineage
 from paysift.sources import tables
 
 REPORT_AS_OF = "2026-07-01 00:00:00"
@@ -50,9 +49,9 @@ def top_agents_frame(store: DataFrame, as_of=None, days: int = 365, limit: int |
     return R.top_k(totals, _agent_order("total_transaction_amount"), limit)
 
 
-def top_agents(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF, days: int = 365,
+def top_agents(spark: SparkSession, base_dir: str, as_of=None, days: int = 365,
                limit: int | None = 50) -> DataFrame:
-    """The ``limit`` agents with the largest successful amount in ``days`` up to ``as_of``."""
+    """The ``limit`` agents with the largest successful amount in ``days`` up to ``as_of``, by default now."""
     return top_agents_frame(tables.store(spark, base_dir), as_of, days, limit)
 
 
@@ -93,7 +92,8 @@ def top_agents_history(spark: SparkSession, base_dir: str, first_month: str = HI
     dates = spark.createDataFrame([(d,) for d in _month_starts(first_month, last_month)], "as_of timestamp_ntz")
     start_day = F.to_date(F.col("as_of") - F.make_dt_interval(F.lit(days)))
     joined = daily.join(F.broadcast(dates), F.col("day") >= start_day)
-    totals = joined.groupBy("as_of", "agent_name").agg(F.sum("total_amount").alias("total_transaction_amount"))
+    total = F.sum("total_amount").cast("decimal(22,2)").alias("total_transaction_amount")
+    totals = joined.groupBy("as_of", "agent_name").agg(total)
     w = Window.partitionBy("as_of").orderBy(*_agent_order("total_transaction_amount"))
     ranked = totals.withColumn("position", F.row_number().over(w)).where(F.col("position") <= limit)
     return ranked.select("as_of", "position", "agent_name", "total_transaction_amount")
@@ -138,25 +138,14 @@ def agent_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where(F.col("_spellings") >= 2).select("canonical", "variants", "txn_count")
 
 
-EXACT_BELOW = 5000
+def approx_users_per_agent(spark: SparkSession, base_dir: str, precision: int = 14) -> DataFrame:
+    """Distinct e-mails per agent from a HyperLogLog sketch of 2^``precision`` registers.
 
-
-def approx_users_per_agent(spark: SparkSession, base_dir: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct e-mails per agent: a HyperLogLog++ sketch (relative s.d. 1%) for large
-    agents, an exact count for agents whose estimate is below ``exact_below``.
-
-    Spark's sketch has no sparse mode, so a handful of register collisions shows as a
-    few per cent on tiny groups; counting those groups exactly costs a shuffle of their
-    (agent, e-mail) pairs only, which is bounded per group.
+    The sketch keeps small sets as they are, so small agents are as exact as large ones, and
+    one pass with map-side combining serves all of them. Its relative error is about 0.7%.
     """
-    s = tables.store(spark, base_dir)
-    est = s.groupBy("agent_name").agg(F.approx_count_distinct("email", 0.01).cast("double").alias("users_estimate"))
-    est = cut_lineage(est, "agent-users")
-    small = est.where(F.col("users_estimate") < exact_below).select(F.col("agent_name").alias("_a"))
-    pairs = s.select("agent_name", "email").join(small, s["agent_name"].eqNullSafe(small["_a"]), "left_semi")
-    exact = pairs.distinct().groupBy("agent_name").agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-    out = est.join(exact, est["agent_name"].eqNullSafe(exact["agent_name"]), "left").drop(exact["agent_name"])
-    return out.select("agent_name", F.coalesce("_exact", "users_estimate").alias("users_estimate"))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("email", precision)).cast("double")
+    return tables.store(spark, base_dir).groupBy("agent_name").agg(users.alias("users_estimate"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 2000) -> DataFrame:

@@ -52,7 +52,7 @@ def test_approx_quantiles_fall_in_the_allowed_ranks(spark, data_root, size):
 def test_approx_top_agents_membership_and_totals(spark, data_root, size):
     base = f"{data_root}/{size}"
     exact = [(r.agent_name, float(r.total_transaction_amount)) for r in
-             store.top_agents(spark, base, limit=None).collect() if r.total_transaction_amount is not None]
+             store.top_agents(spark, base, store.REPORT_AS_OF, limit=None).collect() if r.total_transaction_amount is not None]
     exact.sort(key=lambda x: -x[1])
     cut = exact[49][1]
     totals = dict(exact)

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.functions import geo as G
 from paysift.functions.geodesic import geodesic_metres
 from paysift.operators import pairs as P
 from paysift.plans import geo
@@ -95,3 +96,18 @@ def test_result_preview_positions(spark, small):
     assert [r.position for r in rows] == list(range(1, min(10, len(users)) + 1))
     assert all(r.findings == len(users) for r in rows)
     assert [r.email for r in rows] == [u.email for u in users[:10]]
+
+
+def test_tolerance_loses_no_user(spark, small):
+    stored = tables.store(spark, small)
+    exact = {r.email: r.max_distance_meters for r in P.farthest_per_user(stored).collect()}
+    near = {r.email: r.max_distance_meters for r in P.farthest_per_user(stored, metric="sphere", tolerance=0.02).collect()}
+    assert exact.keys() == near.keys()
+    assert all(abs(near[e] / d - 1) <= 0.025 for e, d in exact.items())
+
+
+def test_closed_form_distance_from_pole_to_pole(spark):
+    places = [(lat, lon) for lat in (-90, -60, -1, 0, 0.5, 33, 89.9, 90) for lon in (-179.9, 0, 0.001, 90, 179.5)]
+    df = spark.createDataFrame([tuple(map(float, (*a, *b))) for a in places for b in places], "a double, b double, c double, d double")
+    rows = df.select(G.sphere_distance("a", "b", "c", "d"), G.geodesic("a", "b", "c", "d")).collect()
+    assert all(abs(got - want) <= 0.005 * want + 1e-6 for got, want in rows)

@@ -1,5 +1,7 @@
 """Connected components against union-find, alerts against brute force, model quality."""
 
+import random
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -38,6 +40,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert all(got[1000 + i] == 1000 for i in range(50))
 
 
+def test_components_of_paths_in_any_order(spark):
+    shuffled = random.Random(4).sample(range(300), 300)
+    for k, path in enumerate((list(range(300, 0, -1)), shuffled, [0, *range(299, 0, -1)])):
+        edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+        assert {(r.id, r.component) for r in connected_components(edges).collect()} == {(i, min(path)) for i in path}, k
+
+
 def test_identity_clusters_match_union_find(spark, small):
     s = pd.read_parquet(f"{small}/txn_store.parquet")
     comp = _union_find([("e:" + e, "p:" + p) for e, p in zip(s.email, s.phone_number)])

@@ -112,8 +112,10 @@ def test_layout_partitions_by_status_class(spark, small, tmp_path):
     import os
     listed = sorted(n for n in os.listdir(target) if not n.startswith("."))
     assert listed == ["_SUCCESS", "status_class=Failed", "status_class=Success", "status_class=other"]
-    plan = S.read_table(spark, target).where(F.col("status") == "Failed")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan
+    failed = S.read_status(spark, target, "Failed")
+    assert failed.count() == S.read_table(spark, target).where(F.col("status") == "Failed").count()
+    plan = failed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status_class" in plan and "PushedFilters: [IsNotNull(status)" in plan
 
 
 def test_quarantine_appends_and_counts_per_file(spark, small, tmp_path):

@@ -8,7 +8,7 @@ def _plan(df) -> str:
 
 
 def test_top_agents_pushes_filters_and_takes_top_k(spark, small):
-    plan = _plan(store.top_agents(spark, small))
+    plan = _plan(store.top_agents(spark, small, store.REPORT_AS_OF))
     assert "PushedFilters: [IsNotNull(status), IsNotNull(created_at), EqualTo(status,Success)" in plan
     assert "GreaterThanOrEqual(created_at" in plan
     assert "TakeOrderedAndProject" in plan or "AdaptiveSparkPlan" in plan
@@ -34,7 +34,7 @@ def test_choosing_one_record_per_id_is_not_a_window(spark, small):
 
 
 def test_no_cartesian_products_and_no_python_on_common_paths(spark, small):
-    for df in (store.top_agents(spark, small), geo.failure_hotspots(spark, small), landing.clean_rows(spark, small),
+    for df in (store.top_agents(spark, small, store.REPORT_AS_OF), geo.failure_hotspots(spark, small), landing.clean_rows(spark, small),
                store.top_agents_history(spark, small), geo.sampled_failure_audit(spark, small)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan
@@ -44,3 +44,7 @@ def test_no_cartesian_products_and_no_python_on_common_paths(spark, small):
 def test_per_group_top_k_limits_before_the_shuffle(spark, small):
     plan = _plan(geo.sampled_failure_audit(spark, small))
     assert "WindowGroupLimit" in plan
+
+
+def test_history_totals_have_the_stored_precision(spark, small):
+    assert dict(store.top_agents_history(spark, small).dtypes)["total_transaction_amount"] == "decimal(22,2)"

@@ -22,11 +22,12 @@ def _job(name):
 @pytest.mark.parametrize("name", [n for n in names() if n not in SLOW])
 def test_job_matches_reference_sql(spark, small, name):
     from paysift.plans.sql import reference_sql
-    assert compare(_job(name)(spark, small), small, reference_sql(name)) is None
+    options = {"as_of": "2026-07-01 00:00:00"} if name == "top_agents" else {}
+    assert compare(_job(name)(spark, small, **options), small, reference_sql(name)) is None
 
 
 def test_ordered_results_keep_their_order(spark, small):
     from paysift.plans import geo, store
     from paysift.plans.sql import reference_sql
-    assert compare(store.top_agents(spark, small), small, reference_sql("top_agents"), ordered=True) is None
+    assert compare(store.top_agents(spark, small, store.REPORT_AS_OF), small, reference_sql("top_agents"), ordered=True) is None
     assert compare(geo.failure_hotspots(spark, small), small, reference_sql("failure_hotspots"), ordered=True) is None
