@@ -7,9 +7,14 @@ documents with a common prefix shingle are ever compared. Three things keep that
 * Shingles are ordered by how often they occur. The counts cover every document and are kept
   in a table of fixed size, indexed by hash, which every task gets; any order gives right
   results, and this one keeps passages that many documents share out of the prefixes.
-* Only components are asked for, not pairs. First every group meets the most likely partner
-  of its prefix; then only pairs that would still join different components are expanded. A
-  family of thousands of copies costs a comparison each, not one for every pair.
+* Only components are asked for, not pairs. First every group meets the most typical one among
+  those with the same prefix shingle; then only pairs that would still join different
+  components count. A family of thousands of copies costs a comparison each, not one for
+  every pair.
+* Those pairs must pass a filter inside the join. A set's parities say, for each of 512 hash
+  classes, whether it holds an odd number of shingles of that class. Two sets differ in at least
+  as many shingles as parities, so pairs with too many different parities are never written.
+  It is a bound, not an estimate: no link is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm.rows import with_ids
@@ -30,6 +35,9 @@ from paysift.sources.tables import table
 #: Entries of the table of shingle counts.
 COUNTERS = 1 << 18
 
+#: 64-bit numbers that hold a set's parities.
+PARITY_WORDS = 8
+
 
 def _shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of the distinct shingles; a text of fewer words is one shingle."""
@@ -66,8 +74,16 @@ def _occurrences(docs: DataFrame, size: int) -> np.ndarray:
     return total
 
 
+def _parities(text: np.ndarray, code: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, which hash classes hold an odd number of its shingles, as 64-bit numbers."""
+    width = 64 * PARITY_WORDS
+    odd = np.bincount(text * width + (code % np.uint64(width)).astype(np.int64), minlength=n_texts * width) & 1
+    packed = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(n_texts + 1, dtype=np.int32) * PARITY_WORDS, pa.array(packed))
+
+
 def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, a hash of the whole set, and the prefix."""
+    """Per document: number of shingles, a hash of the whole set, its parities, how common its shingles are, the prefix."""
     occurrences = docs.sparkSession.sparkContext.broadcast(_occurrences(docs, size))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,16 +93,35 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
             first = np.cumsum(n) - n
             whole = np.zeros(batch.num_rows, np.uint64)
             np.add.at(whole, text, mix(code))
-            order = np.lexsort((code, occurrences.value[(code >> np.uint64(46)).astype(np.int64)], text))
+            often = occurrences.value[(code >> np.uint64(46)).astype(np.int64)]
+            common = np.bincount(text, np.log2(1 + often), batch.num_rows) / np.maximum(n, 1)
+            order = np.lexsort((code, often, text))
             length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             head = np.arange(len(text)) - first[text] < length[text]
             prefix = (code[order][head] >> np.uint64(16)).astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), pa.array(mix(whole).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))], ["doc_id", "n", "content", "prefix"])
+                 _parities(text, code, batch.num_rows), pa.array(common),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))],
+                ["doc_id", "n", "content", "parity", "common", "prefix"])
+
+    return docs.mapInArrow(sketch, "doc_id long, n long, content long, parity array<long>, common double, prefix array<long>")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets a and b can be as similar as asked, by their sizes and parities.
+
+    ``ones_*`` and ``any_*`` hold the parities that are odd in all and in some sets of a group.
+    """
+    differ = sum((F.bit_count(F.col(f"ones_{x}")[k].bitwiseAND(F.bitwise_not(F.col(f"any_{y}")[k])))
+                  for k in range(PARITY_WORDS) for x, y in ("ab", "ba")), F.lit(0))
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
+        & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
 
-    return docs.mapInArrow(sketch, "doc_id long, n long, content long, prefix array<long>")
+def _sided(df: DataFrame, side: str, *shared: str) -> DataFrame:
+    return df.select(*(F.col(c).alias(c if c in shared else f"{c}_{side}") for c in df.columns))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -130,42 +165,42 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sketches = cut_lineage(_sketches(docs, size, percent), "sketches")
     # One member for each distinct set, one group for all members with the same size and prefix.
     filled = sketches.where("n > 0 and doc_id is not null")
-    members = filled.groupBy("content", "n", F.xxhash64("n", "prefix").alias("key")).agg(F.min("doc_id").alias("doc_id"))
+    members = filled.groupBy("content", "n", F.xxhash64("n", "prefix").alias("key")) \
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity"), F.first("common").alias("common"))
     members = cut_lineage(members, "members")
-    groups = members.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"))
+    groups = members.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("common").alias("common"))
     prefixes = filled.select("doc_id", "n", "prefix").join(groups, "doc_id") \
-                     .select("key", "n", F.explode("prefix").alias("shingle"))
-    lists = prefixes.groupBy("shingle").agg(F.min(F.struct("n", "key")).alias("hub"), F.count("*").alias("met")) \
+                     .select("key", "n", "common", F.explode("prefix").alias("shingle"))
+    lists = prefixes.groupBy("shingle").agg(F.max(F.struct("common", "n", "key")).alias("hub"), F.count("*").alias("met")) \
                     .where("met > 1")
     met = cut_lineage(prefixes.join(lists, "shingle").select("shingle", "key", "n", "hub"), "met")
 
     first = groups.select("key", F.col("doc_id").alias("dst"))
-    to_hub = met.where(f"key != hub.key and 100 * hub.n >= {percent} * n").select("key", F.col("hub.key").alias("hub")).distinct()
+    alike = f"100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+    to_hub = met.where(f"key != hub.key and {alike}").select("key", F.col("hub.key").alias("hub")).distinct()
     star = to_hub.join(first.withColumnRenamed("dst", "src"), "key").drop("key") \
                  .join(first.withColumnRenamed("key", "hub"), "hub").select("src", "dst")
     inside = members.join(first, "key").where("doc_id != dst").select(F.col("doc_id").alias("src"), "dst")
     links = _verified(star.unionByName(inside), docs, size, percent)
 
-    # Pairs that would still join two components: shingles met by several, expanded to members.
+    # Group pairs that would still join two components, then their members.
     found = cut_lineage(connected_components(links, members.select(F.col("doc_id").alias("id"))), "found")
-    placed = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id").select("key", "n", "doc_id", "component")
-    several = groups.where("members > 1").select("key")
-    postings = met.select("shingle", "key").unionByName(several.select(F.col("key").alias("shingle"), "key")) \
-                  .join(placed, "key")
-    open_lists = postings.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    postings = cut_lineage(postings.join(open_lists.select("shingle"), "shingle").drop("key"), "postings")
-    meeting = postings.select("shingle", "component").distinct()
-    left, right = (postings.toDF("shingle", *(f"{c}_{side}" for c in ("n", "doc", "component"))) for side in "ab")
-    size_a, size_b = F.col("n_a"), F.col("n_b")
-    rest = lambda n: F.ceil(n * percent / 100) - 1  # shingles behind the prefix
-    most = F.count("*") + F.greatest(rest(size_a), rest(size_b))  # that two sets can have in common
-    pairs = meeting.withColumnRenamed("component", "component_a") \
-                   .join(meeting.withColumnRenamed("component", "component_b"), "shingle").where("component_a < component_b") \
-                   .join(left, ["shingle", "component_a"]).join(right, ["shingle", "component_b"]) \
-                   .where(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) \
-                   .groupBy("doc_a", "doc_b", "n_a", "n_b").agg(most.alias("most")) \
-                   .where((100 + percent) * F.col("most") >= percent * (size_a + size_b)) \
-                   .select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
+    placed = cut_lineage(members.join(found.withColumnRenamed("id", "doc_id"), "doc_id")
+                         .select("key", "n", "doc_id", "component", F.col("parity").alias("ones"), F.col("parity").alias("any")), "placed")
+    over = lambda how, c: F.array(*(how(F.col(c)[k]) for k in range(PARITY_WORDS))).alias(c)
+    spans = placed.groupBy("key", "n").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           over(F.bit_and, "ones"), over(F.bit_or, "any"))
+    postings = met.select("shingle", "key").join(spans, "key")
+    open_lists = postings.groupBy("shingle").agg(F.min("low").alias("a"), F.max("high").alias("b")).where("a != b")
+    postings = cut_lineage(postings.join(open_lists.select("shingle"), "shingle"), "postings")
+    across = _sided(postings, "a", "shingle").join(_sided(postings, "b", "shingle"), "shingle") \
+        .where((F.col("key_a") < F.col("key_b")) & (F.least("low_a", "low_b") < F.greatest("high_a", "high_b")) & _may_link(percent))
+    within = spans.where("low < high").select(F.col("key").alias("key_a"), F.col("key").alias("key_b"))
+    pairs = across.select("key_a", "key_b").distinct().unionByName(within) \
+                  .join(_sided(placed, "a"), "key_a").join(_sided(placed, "b"), "key_b") \
+                  .where((F.col("component_a") != F.col("component_b")) & _may_link(percent)) \
+                  .where("key_a < key_b or doc_id_a < doc_id_b") \
+                  .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst"))
     more = _verified(pairs, docs, size, percent)
     joined = more.join(found.toDF("src", "a"), "src").join(found.toDF("dst", "b"), "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     merged = cut_lineage(connected_components(joined), "merged")
@@ -174,7 +209,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     reached = members.select("content", "n", F.col("doc_id").alias("first")).join(component, "first").drop("first")
     result = sketches.join(reached, ["content", "n"], "left") \
                      .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
-    for used in (met, postings, links, more):
+    for used in (met, placed, postings, links, more):
         release(used)
     return result
 
