@@ -39,6 +39,11 @@ COUNTERS = 1 << 18
 PARITY_WORDS = 8
 
 
+def _by_text(text: np.ndarray, n_texts: int) -> np.ndarray:
+    """Positions sorted by text, otherwise in their order (numbers of 16 bits are sorted in linear time)."""
+    return np.argsort(text.astype(np.uint16) if n_texts <= 1 << 16 else text, kind="stable")
+
+
 def _shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of the distinct shingles; a text of fewer words is one shingle."""
     at, code = windows(found, size)
@@ -51,7 +56,8 @@ def _shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         there = length[short] > k
         whole[there] = mix(whole[there] * np.uint64(31) + found.hash[first[short[there]] + k] + np.uint64(k))
     text, code = np.concatenate([text, short]), np.concatenate([code, whole])
-    order = np.lexsort((code, text))
+    order = np.argsort(code)
+    order = order[_by_text(text[order], found.n_texts)]
     text, code = text[order], code[order]
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (code[1:] != code[:-1])
@@ -59,7 +65,7 @@ def _shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold a shingle of each hash class; covers all documents."""
+    """How common the shingles of each hash class are, on a logarithmic scale of 16 bits; covers all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in slices(batches):
@@ -71,7 +77,7 @@ def _occurrences(docs: DataFrame, size: int) -> np.ndarray:
     total = np.zeros(COUNTERS, np.int64)
     rows = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     total[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
-    return total
+    return np.round(1000 * np.log2(1 + total)).astype(np.uint16)
 
 
 def _parities(text: np.ndarray, code: np.ndarray, n_texts: int) -> pa.Array:
@@ -92,10 +98,12 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
             n = np.bincount(text, minlength=batch.num_rows)
             first = np.cumsum(n) - n
             whole = np.zeros(batch.num_rows, np.uint64)
-            np.add.at(whole, text, mix(code))
+            if len(text):
+                whole[n > 0] = np.add.reduceat(mix(code), first[n > 0])
             often = occurrences.value[(code >> np.uint64(46)).astype(np.int64)]
-            common = np.bincount(text, np.log2(1 + often), batch.num_rows) / np.maximum(n, 1)
-            order = np.lexsort((code, often, text))
+            common = np.bincount(text, often, batch.num_rows) / np.maximum(n, 1)
+            order = np.argsort(often, kind="stable")
+            order = order[_by_text(text[order], batch.num_rows)]
             length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             head = np.arange(len(text)) - first[text] < length[text]
             prefix = (code[order][head] >> np.uint64(16)).astype(np.int64)
@@ -168,19 +176,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = filled.groupBy("content", "n", F.xxhash64("n", "prefix").alias("key")) \
                     .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity"), F.first("common").alias("common"))
     members = cut_lineage(members, "members")
-    groups = members.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("common").alias("common"))
-    prefixes = filled.select("doc_id", "n", "prefix").join(groups, "doc_id") \
+    groups = members.groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"), F.max("common").alias("common"),
+                                             F.min_by("parity", "doc_id").alias("parity"))
+    prefixes = filled.select("doc_id", "n", "prefix").join(groups.drop("n", "parity"), "doc_id") \
                      .select("key", "n", "common", F.explode("prefix").alias("shingle"))
     lists = prefixes.groupBy("shingle").agg(F.max(F.struct("common", "n", "key")).alias("hub"), F.count("*").alias("met")) \
                     .where("met > 1")
     met = cut_lineage(prefixes.join(lists, "shingle").select("shingle", "key", "n", "hub"), "met")
 
-    first = groups.select("key", F.col("doc_id").alias("dst"))
+    first = groups.select("key", "n", "doc_id", F.col("parity").alias("ones"), F.col("parity").alias("any"))
     alike = f"100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
-    to_hub = met.where(f"key != hub.key and {alike}").select("key", F.col("hub.key").alias("hub")).distinct()
-    star = to_hub.join(first.withColumnRenamed("dst", "src"), "key").drop("key") \
-                 .join(first.withColumnRenamed("key", "hub"), "hub").select("src", "dst")
-    inside = members.join(first, "key").where("doc_id != dst").select(F.col("doc_id").alias("src"), "dst")
+    to_hub = met.where(f"key != hub.key and {alike}").select(F.col("key").alias("key_a"), F.col("hub.key").alias("key_b")).distinct()
+    star = to_hub.join(_sided(first, "a"), "key_a").join(_sided(first, "b"), "key_b").where(_may_link(percent)) \
+                 .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst"))
+    inside = members.join(groups.select("key", F.col("doc_id").alias("dst")), "key").where("doc_id != dst") \
+                    .select(F.col("doc_id").alias("src"), "dst")
     links = _verified(star.unionByName(inside), docs, size, percent)
 
     # Group pairs that would still join two components, then their members.
@@ -195,8 +205,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     postings = cut_lineage(postings.join(open_lists.select("shingle"), "shingle"), "postings")
     across = _sided(postings, "a", "shingle").join(_sided(postings, "b", "shingle"), "shingle") \
         .where((F.col("key_a") < F.col("key_b")) & (F.least("low_a", "low_b") < F.greatest("high_a", "high_b")) & _may_link(percent))
+    rest = lambda n: F.ceil(F.col(n) * percent / 100) - 1  # shingles behind the prefix
+    most = F.count("*") + F.greatest(rest("n_a"), rest("n_b"))  # that two sets can have in common
+    across = across.groupBy("key_a", "key_b", "n_a", "n_b").agg(most.alias("most")) \
+                   .where((100 + percent) * F.col("most") >= percent * (F.col("n_a") + F.col("n_b")))
     within = spans.where("low < high").select(F.col("key").alias("key_a"), F.col("key").alias("key_b"))
-    pairs = across.select("key_a", "key_b").distinct().unionByName(within) \
+    pairs = across.select("key_a", "key_b").unionByName(within) \
                   .join(_sided(placed, "a"), "key_a").join(_sided(placed, "b"), "key_b") \
                   .where((F.col("component_a") != F.col("component_b")) & _may_link(percent)) \
                   .where("key_a < key_b or doc_id_a < doc_id_b") \
