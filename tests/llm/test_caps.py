@@ -1,6 +1,7 @@
 """Near-duplicate vectors against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 
 from paysift.llm import caps
 from paysift.sources.tables import table
@@ -59,6 +60,21 @@ def test_recall_and_no_false_links(spark, monkeypatch):
         assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_recall_just_above_the_least_cosine(spark):
+    """500 planted pairs among 20,000 vectors of one label, where caps are small."""
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for k, cosine in enumerate(np.linspace(0.931, 0.95, 500)):
+        away = x[2 * k + 1] - (x[2 * k + 1] @ x[2 * k]) * x[2 * k]
+        x[2 * k + 1] = cosine * x[2 * k] + np.sqrt(1 - cosine**2) * away / np.linalg.norm(away)
+    vectors = pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, 64, dtype=np.int32)), pa.array(x.ravel().astype(np.float32)))
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": vectors, "label": np.zeros(len(x), np.int32)}))
+    got = {r.vec_id: r for r in caps.near_vectors(df.repartition(8)).where("n_links > 0").collect()}
+    assert all(i < 1000 and r.n_links == 1 and r.component_id == i - i % 2 for i, r in got.items())
+    assert len(got) >= 0.99 * 1000, len(got)
+
+
 def test_whole_table(spark, data_root):
     base = f"{data_root}/sf0.1"
     rows = [(r.vec_id, list(r.embedding), r.label) for r in table(spark, base, "embeddings").collect()]
