@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import decontaminate, mixture, personal, setjoin, toxicity
-from paysift.llm.rows import without_ids
+from paysift.llm.rows import one_row_each, without_ids
 from paysift.session import cut_lineage, release
 from paysift.sources.tables import table
 
@@ -27,8 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles: the one with the smallest id."""
-    return without_ids(docs, setjoin.near_duplicates(docs).where("component_id < doc_id"))
+    """One document of each group that shares four fifths of its five-word shingles: the one with the smallest id.
+
+    Rows with the same id are one document, of which the longest text stays.
+    """
+    return one_row_each(without_ids(docs, setjoin.near_duplicates(docs).where("component_id < doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -96,47 +96,54 @@ def _trusted(strings: DataFrame) -> DataFrame:
     return trust.where(F.col("trust") >= TRUST)
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
-    """(doc_id, known, spans) for every document; both are arrays of (kind, start, end).
+def _with_spans(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """(own, known, spans) for every row; ``own`` holds the columns asked for.
 
-    ``known`` has the spans of fixed forms, ``spans`` those and the ones found from context, by
-    start and then kind. Offsets count code points, ends are exclusive. Null and empty texts
-    have none. Rows with the same doc_id share the spans found from context; other columns are
-    not read.
+    Rows are told apart by a number that is stored with them, so ids may be null or repeated.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     strings = F.when(text.rlike("[0-9@]"), _matches(text, _STRING, "", lambda v: (F.length(_digits(v)) >= 4) | v.contains("@"))) \
                .otherwise(F.array().cast(_SPANS))
-    read = cut_lineage(docs.select("doc_id", known_forms(text).alias("known"), strings.alias("strings")), "personal")
+    read = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in columns)).alias("own"),
+                                    known_forms(text).alias("known"), strings.alias("strings")), "personal")
     # Two words before a seed, or before a string that no seed overlaps, are its pattern.
     unknown = F.filter("strings", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
-    shown = read.select("doc_id", F.explode(F.concat("known", unknown)).alias("s")) \
-                .select("doc_id", "s.start", "s.end", "s.value", F.nullif("s.kind", F.lit("")).alias("kind"),
+    shown = read.select("row", F.explode(F.concat("known", unknown)).alias("s")) \
+                .select("row", "s.start", "s.end", "s.value", F.nullif("s.kind", F.lit("")).alias("kind"),
                         F.lower(F.regexp_extract("s.before", r"(\S+\s+\S+)\s*$", 1)).alias("pattern"))
     shown = cut_lineage(shown.where("pattern != ''"), "strings")
     best = F.max_by(F.struct("kind"), F.struct("trust", "kind"))["kind"]
     found = shown.where("kind is null").drop("kind").join(_trusted(shown), "pattern") \
-                 .groupBy("doc_id", "start", "end").agg(best.alias("kind")) \
-                 .groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found"))
+                 .groupBy("row", "start", "end").agg(best.alias("kind")) \
+                 .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found"))
+    found = cut_lineage(found, "found")  # its size is known then, and a small one leaves the texts where they are
     known = F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
     sortable = F.transform(F.concat(known, F.coalesce("found", F.array().cast("array<struct<kind:string,start:int,end:int>>"))),
                            lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     spans = F.transform(F.array_sort(sortable), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return read.join(found.withColumnRenamed("doc_id", "found_id"), F.col("doc_id") == F.col("found_id"), "left") \
-               .select("doc_id", known.alias("known"), spans.alias("spans"))
+    return read.join(found, "row", "left").select("own", known.alias("known"), spans.alias("spans"))
+
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """(doc_id, known, spans) for every row; both are arrays of (kind, start, end).
+
+    ``known`` has the spans of fixed forms, ``spans`` those and the ones found from context, by
+    start and then kind. Offsets count code points, ends are exclusive. Null and empty texts
+    have none. Other columns are not read.
+    """
+    return _with_spans(docs, ["doc_id"]).select("own.doc_id", "known", "spans")
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """All documents, with each span of personal data replaced by its kind in brackets."""
-    spans = personal_data(docs).where(F.size("spans") > 0).select(F.struct("doc_id", "spans").alias("_data"))
-    done = F.aggregate("_data.spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda seen, s: F.struct(
+    own = F.col("own.text")
+    done = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda seen, s: F.struct(
         F.greatest(seen["at"], s["end"]).alias("at"),
         F.when(s["start"] < seen["at"], seen["text"])
-         .otherwise(F.concat(seen["text"], F.substring("text", seen["at"] + 1, s["start"] - seen["at"]), F.lit("["), s["kind"], F.lit("]"))).alias("text")))
-    text = F.when(F.col("_data").isNull(), F.col("text")).otherwise(F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
-    return docs.join(spans, docs["doc_id"] == F.col("_data.doc_id"), "left") \
-               .select(*((text if c == "text" else docs[f"`{c}`"]).alias(c) for c in docs.columns))
+         .otherwise(F.concat(seen["text"], F.substring(own, seen["at"] + 1, s["start"] - seen["at"]), F.lit("["), s["kind"], F.lit("]"))).alias("text")))
+    text = F.when(F.size("spans") == 0, own).otherwise(F.concat(done["text"], F.substring(own, done["at"] + 1, F.length(own))))
+    return _with_spans(docs, docs.columns).select(*((text if c == "text" else F.col(f"own.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,3 +21,13 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is among ``ids``, a stored table with that one column."""
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, but of those with the same doc_id only the one with the longest text; all without doc_id stay."""
+    repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    chosen = with_ids(docs, repeated).groupBy("doc_id").agg(F.max_by(own, F.struct(F.length("text"), "text")).alias("_own"))
+    return without_ids(docs, repeated).unionByName(chosen.select("_own.*"))

@@ -67,6 +67,12 @@ def test_mixed_texts(spark, odd):
     assert set(mixed[0].asDict()) == set(docs.columns)
 
 
+def test_repeated_ids_keep_their_own_sums(spark, tmp_path):
+    rows = [(1, "a b c", "s"), (1, "a b c", "s"), (None, "d e", "s"), (None, "f", "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((r["size"], r.taken) for r in source_mixture(spark, str(tmp_path)).collect()) == [(1, 1), (2, 2), (3, 3), (3, 3)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixed_documents(docs, cycled_weights(docs)).collect() == []
