@@ -2,17 +2,21 @@
 
 Quoted lines begin with one ``>`` for each level. A reply quotes its parent on the first level,
 so each such line, normalised and hashed, is looked up among the lines that earlier messages of
-the same channel wrote themselves. A line counts the less the more messages wrote it, and the
-message with the largest count is the parent. Following the parents gives each thread its root
+the same channel wrote themselves; the latest of them is meant. A line counts the less the more
+messages wrote it, and the message with the largest count is the parent. Short answers repeat, so
+a line is also looked up together with what it answers: the parent's own quote, which the reply
+has on its second level. If no message wrote the first level, the parent is missing, and the
+writer of the next deeper level stands in for it. Following the parents gives each thread its root
 and every message its depth; the quotes are then no longer needed and go.
 
-A line is joined to the earliest message that wrote it only, so a line that everybody writes or
-quotes costs one row for each use and not one for each pair. All steps are built-in functions.
+A line that everybody writes or quotes costs one row for each use and not one for each pair: the
+latest earlier writer is a running maximum, taken inside slots of the message ids first and over
+the slots after, so no task sees all uses of a line. All steps are built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.session import cut_lineage, release
@@ -44,12 +48,27 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     read = messages.select("channel", F.col("message_id").cast("long").alias("message_id"), "role", _lines(F.col("text")).alias("lines"))
     key = F.coalesce(F.xxhash64("channel", F.col("channel").isNull()), F.lit(0)).alias("key")
-    lines = read.select(key, "message_id", F.explode("lines").alias("x")).where("x.level <= 1") \
-                .select("key", "message_id", "x.level", _hash(F.col("x.line")).alias("line")).where("line is not null").distinct()
-    written = lines.where("level = 0").groupBy("key", "line").agg(F.min("message_id").alias("parent_id"), F.count("*").alias("n"))
-    votes = lines.where("level = 1").join(written, ["key", "line"]).where("parent_id < message_id") \
-                 .groupBy("key", "message_id", "parent_id").agg(F.sum(1 / F.col("n")).alias("votes"))
-    parents = votes.groupBy("key", "message_id").agg(F.max_by("parent_id", F.struct("votes", "parent_id")).alias("parent_id"))
+    hashed = read.select(key, "message_id", F.transform("lines", lambda x: F.struct(x["level"].alias("level"), _hash(x["line"]).alias("line"))).alias("lines"))
+    hashed = hashed.select("key", "message_id", F.filter("lines", lambda x: x["line"].isNotNull()).alias("lines"))
+    answered = lambda level: F.try_element_at(F.filter("lines", lambda x: x["level"] == level + 1), F.lit(-1))["line"]
+    paired = lambda level: F.when(answered(level).isNotNull(), F.transform(
+        F.filter("lines", lambda x: x["level"] == level), lambda x: F.struct(x["level"].alias("level"), F.xxhash64(answered(level), x["line"]).alias("line"))))
+    none = F.array().cast("array<struct<level:int,line:bigint>>")
+    lines = hashed.select("key", "message_id", F.explode(F.concat("lines", *(F.coalesce(paired(k), none) for k in (0, 1)))).alias("x")) \
+                  .select("key", "message_id", "x.level", "x.line").distinct()
+    writer = F.when(F.col("level") == 0, F.col("message_id"))
+    used = lines.groupBy("key", "line").agg(F.count(writer).alias("n"), F.count("*").alias("uses"), F.min(writer).alias("first"),
+                                            F.max("message_id").alias("last")).where("n > 0 and uses > n")
+    slot = F.floor((F.col("message_id") - F.col("first")) / (F.col("last") - F.col("first") + 1) * F.ceil(F.sqrt("uses"))).alias("slot")
+    placed = lines.join(used, ["key", "line"]).where("message_id >= first").select("key", "line", "message_id", "level", "n", slot)
+    inside = Window.partitionBy("key", "line", "slot").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key", "line").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = placed.groupBy("key", "line", "slot").agg(F.max(writer).alias("latest")) \
+                  .select("key", "line", "slot", F.max("latest").over(before).alias("earlier"))
+    votes = placed.withColumn("near", F.max(writer).over(inside)).where("level > 0").join(slots, ["key", "line", "slot"]) \
+                  .select("key", "message_id", "level", "n", F.coalesce("near", "earlier").alias("parent_id")).where("parent_id is not null") \
+                  .groupBy("key", "message_id", "level", "parent_id").agg(F.sum(1 / F.col("n")).alias("votes"))
+    parents = votes.groupBy("key", "message_id").agg(F.max_by("parent_id", F.struct(-F.col("level"), "votes", "parent_id")).alias("parent_id"))
     # Each round doubles how far every message looks up its thread.
     above = cut_lineage(parents.select("key", "message_id", "parent_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth")), "thread")
     while True:

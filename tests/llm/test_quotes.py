@@ -37,5 +37,13 @@ def test_long_thread_and_common_line(spark):
     assert sorted((r.message_id, r.root_id, r.depth) for r in link_replies(df).collect()) == [(i, 0, i) for i in range(300)]
 
 
+def test_repeated_answers_and_missing_parents(spark):
+    chat = ["Yes", "Tea?", "Cake?", "> Tea?\nYes", "> Tea?\nNo", "> Cake?\nYes", "> Yes\nGood", "> > Tea?\n> Yes\nGreen or black?",
+            "> > Cake?\n> A message that is gone\nI see"]
+    df = spark.createDataFrame([("a", i, "u", t) for i, t in enumerate(chat)], "channel string, message_id long, role string, text string")
+    got = {r.message_id: (r.parent_id, r.root_id, r.depth) for r in link_replies(df).collect()}
+    assert got == {0: (None, 0, 0), 1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 1), 4: (1, 1, 1), 5: (2, 2, 1), 6: (5, 2, 2), 7: (3, 1, 2), 8: (2, 2, 1)}
+
+
 def test_empty_table(spark):
     assert link_replies(spark.createDataFrame([], "channel int, message_id int, role string, text string")).collect() == []
