@@ -1,7 +1,8 @@
 """Personal data in texts: fixed patterns, and identifiers found from their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers that follow the known forms are
-the seeds. The two words before a seed are a lexical pattern. Patterns and the identifier-like
+the seeds. The two words before a seed are a lexical pattern, in which an identifier counts as one
+word whatever its characters, so lists of identifiers have patterns too. Patterns and the identifier-like
 strings that follow them form a graph: a pattern is as trustworthy for a kind as the strings it
 precedes are known to be of that kind, and a string is as credible as its best pattern. Both are
 worked out in turns, and strings of unknown form that trusted patterns precede become new spans.
@@ -29,8 +30,13 @@ _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9][0-9 -]*[0-9]"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _STRING = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-#: Characters of a row of separators, where a card number cannot go on.
-_DOUBLE_SEPARATOR = r"(?<=[ -])[ -]|[ -](?=[ -])"
+#: Hyphens and then spaces in a row of separators, where a card number cannot go on. A private character keeps the hyphens' places.
+_HYPHEN = "\ue000"
+_DOUBLE_HYPHEN, _DOUBLE_SPACE = r"(?<=[ -])-|-(?=[ -])", f"(?<=[ {_HYPHEN}-]) | (?=[ {_HYPHEN}-])"
+#: An identifier within the text before another one.
+_EARLIER = r"\S*@\S*|[^\s0-9]*[0-9](?:[ ().-]*[0-9]){3,}\S*"
+#: Characters before a string that are looked at.
+_BEFORE = 80
 
 
 def _digits(value: Column) -> Column:
@@ -48,13 +54,15 @@ def _matches(text: Column, pattern: str, kind: str, good) -> Column:
     """Spans, in code points, of the pattern's matches that are ``good``, with the text just before."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     start = lambda seen, x: seen["at"] + F.length(x["gap"])
+    before = lambda seen, x: F.right(F.concat(seen["tail"], F.right(x["gap"], F.lit(_BEFORE))), F.lit(_BEFORE))
     span = lambda seen, x: F.array(F.struct(
         F.lit(kind).alias("kind"), start(seen, x).alias("start"), (start(seen, x) + F.length(x["value"])).alias("end"),
-        x["value"].alias("value"), F.right(x["gap"], F.lit(80)).alias("before")))
+        x["value"].alias("value"), before(seen, x).alias("before")))
     step = lambda seen, x: F.struct(
         (start(seen, x) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
+        F.right(F.concat(before(seen, x), F.coalesce(x["value"], F.lit(""))), F.lit(_BEFORE)).alias("tail"),
         F.when(x["value"].isNotNull() & good(x["value"]), F.concat(seen["spans"], span(seen, x))).otherwise(seen["spans"]).alias("spans"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), step)["spans"]
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPANS).alias("spans")), step)["spans"]
 
 
 def _between(value: Column, low: int, high: int) -> Column:
@@ -65,7 +73,7 @@ def known_forms(text: Column) -> Column:
     """Spans of the four fixed kinds, leftmost and non-overlapping for each kind, by start and kind."""
     none = F.array().cast(_SPANS)
     some = lambda test, spans: F.when(text.rlike(test), spans).otherwise(none)
-    single = F.regexp_replace(text, _DOUBLE_SEPARATOR, "\n")
+    single = F.regexp_replace(F.regexp_replace(text, _DOUBLE_HYPHEN, _HYPHEN), _DOUBLE_SPACE, "\n")
     spans = F.concat(
         some("@", _matches(text, _EMAIL, "email", lambda v: F.lit(True))),
         some(r"[0-9]\.[0-9]", _matches(text, _IP, "ip", lambda v: F.forall(F.split(v, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))).between(0, 3) & (part.cast("decimal(38,0)") <= 255)))),
@@ -108,9 +116,10 @@ def _with_spans(docs: DataFrame, columns: list[str]) -> DataFrame:
                                     known_forms(text).alias("known"), strings.alias("strings")), "personal")
     # Two words before a seed, or before a string that no seed overlaps, are its pattern.
     unknown = F.filter("strings", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
+    context = F.regexp_replace(F.lower(F.translate("s.before", _HYPHEN, "-")), _EARLIER, "#")
     shown = read.select("row", F.explode(F.concat("known", unknown)).alias("s")) \
                 .select("row", "s.start", "s.end", "s.value", F.nullif("s.kind", F.lit("")).alias("kind"),
-                        F.lower(F.regexp_extract("s.before", r"(\S+\s+\S+)\s*$", 1)).alias("pattern"))
+                        F.regexp_replace(F.regexp_extract(context, r"(\S+\s+\S+)\s*$", 1), r"\s+", " ").alias("pattern"))
     shown = cut_lineage(shown.where("pattern != ''"), "strings")
     best = F.max_by(F.struct("kind"), F.struct("trust", "kind"))["kind"]
     found = shown.where("kind is null").drop("kind").join(_trusted(shown), "pattern") \

@@ -48,6 +48,14 @@ def test_new_identifiers_from_context(spark):
     assert clean[60] == "ab please ring me [phone] x" and clean[61] == texts[61] and clean[0] == "w0 please ring me [phone] today"
 
 
+def test_contexts_with_digits_and_lists(spark):
+    texts = [f"please ring me +1 (202) 555-0{i:03d} or +1 (202) 555-1{i:03d}, line 2 number +1 (202) 555-2{i:03d}" for i in range(30)]
+    texts += ["please ring me 555-0199 or 555-0198 x", "line 2 number 555-0197", "line 2 letter 555-0196"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    clean = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    assert [clean[i] for i in (30, 31, 32)] == ["please ring me [phone] or [phone] x", "line 2 number [phone]", texts[32]]
+
+
 def test_whole_table(spark, small):
     rows = {r.doc_id: r.text for r in table(spark, small, "documents").collect()}
     got = document_personal_data(spark, small).collect()
