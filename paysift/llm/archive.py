@@ -39,12 +39,13 @@ RANGE_BYTES = 4 << 20
 _DIGEST = "WARC-Payload-Digest"
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record; a revisit keeps the HTTP headers but not the payload."""
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One WARC record; a revisit keeps the HTTP headers but not the payload. Without page_id the record has a random name."""
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{PAGE}{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{PAGE}{page_id}>",
+    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{name}>",
             "WARC-Date": date, "WARC-Target-URI": None if url is None else quote(url, safe="%/:?#[]@!$&'()*+,;=~"),
             "WARC-Refers-To": None if refers_to is None else f"<{PAGE}{refers_to}>",
             "WARC-Profile": None if refers_to is None else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -62,7 +63,7 @@ def _headers(block: bytes) -> tuple[dict[str, str], bytes]:
 def _parsed(record: bytes) -> dict:
     head, rest = _headers(record)
     http, payload = _headers(rest[: int(head["content-length"])])
-    page = lambda name: int(head[name].strip("<>").removeprefix(PAGE)) if name in head else None
+    page = lambda name: int(head[name].strip("<>").removeprefix(PAGE)) if head.get(name, "").startswith(f"<{PAGE}") else None
     whole = head["warc-type"] == "response"
     digest = hashlib.sha1(payload).hexdigest() if whole else base64.b32decode(head[_DIGEST.lower()].removeprefix("sha1:")).hex()
     return {"page_id": page("warc-record-id"), "url": head.get("warc-target-uri"), "record_type": head["warc-type"],
@@ -107,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     """Archive every page into packages under ``folder``; returns (package, records).
 
     Of pages with equal payloads of REVISIT_BYTES or more, the one with the largest page_id is a
-    response and the others revisit it. A null html is an empty payload, a null url is left
+    response and the others revisit it. Ids may be null or repeated; each row gets one record. A null html is an empty payload, a null url is left
     out. Each task writes packages under new names and only those of finished tasks are
     returned, so a lost executor leaves nothing wrong behind. Other columns are not archived.
     """
@@ -115,7 +116,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("html"))
     content = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha2("html", 256).alias("content"))
     kept = content.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = content.join(kept, "content").where("page_id != refers_to").select("page_id", "refers_to")
+    revisits = content.join(kept, "content").where("refers_to is not null and not page_id <=> refers_to") \
+                      .select(F.col("page_id").alias("page"), "content", "refers_to").distinct()
+    same = F.col("page_id").eqNullSafe(F.col("page")) & (F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha2("html", 256)) == F.col("content"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = slices(batches, "html")
@@ -137,7 +140,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
             package.writestr(INDEX, "".join(index))
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(index)])], ["package", "records"])
 
-    return cut_lineage(pages.join(revisits, "page_id", "left").mapInArrow(write, "package string, records long"), "packages")
+    return cut_lineage(pages.join(revisits, same, "left").select("page_id", "url", "html", "refers_to").mapInArrow(write, "package string, records long"), "packages")
 
 
 def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:

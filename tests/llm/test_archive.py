@@ -33,6 +33,15 @@ def test_round_trip(spark, tmp_path):
     assert {r.page_id: r.url for r in got}[2] is None
 
 
+def test_null_and_repeated_ids(spark, tmp_path):
+    x, y = "x" * 2000, "y" * 2000
+    rows = [(1, x), (1, x), (1, y), (2, x), (None, x), (None, "z"), (None, y + y), (None, y + y)]
+    pages = spark.createDataFrame([(i, "u", html) for i, html in rows], "page_id long, url string, html string").repartition(3)
+    got = [(r.page_id, r.payload and r.payload.decode(), r.refers_to) for r in read_archives(write_archives(pages, f"file://{tmp_path}")).collect()]
+    want = [(1, None, 2), (1, None, 2), (1, y, None), (2, x, None), (None, None, 2), (None, "z", None), (None, y + y, None), (None, y + y, None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_members_match_the_standard_library(spark, tmp_path, monkeypatch):
     """Both directory forms: the second one is forced by a low limit for classic fields."""
     for name, limit in (("classic", None), ("wide", 10)):
