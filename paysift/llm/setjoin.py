@@ -35,6 +35,9 @@ from paysift.sources.tables import table
 #: Entries of the table of shingle counts.
 COUNTERS = 1 << 18
 
+#: Bytes of text whose shingles are held at once; each byte takes dozens of them.
+HELD_BYTES = 1 << 20
+
 #: 64-bit numbers that hold a set's parities.
 PARITY_WORDS = 8
 
@@ -68,7 +71,7 @@ def _occurrences(docs: DataFrame, size: int) -> np.ndarray:
     """How common the shingles of each hash class are, on a logarithmic scale of 16 bits; covers all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, most=HELD_BYTES):
             _, code = _shingles(words(batch.column("text"), lower=True), size)
             total += np.bincount((code >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
         seen = np.flatnonzero(total)
@@ -93,7 +96,7 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
     occurrences = docs.sparkSession.sparkContext.broadcast(_occurrences(docs, size))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=HELD_BYTES):
             text, code = _shingles(words(batch.column("text"), lower=True), size)
             n = np.bincount(text, minlength=batch.num_rows)
             first = np.cumsum(n) - n
@@ -140,7 +143,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     both = pairs.join(texts.toDF("src", "text"), "src").join(texts.toDF("dst", "other"), "dst")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, "text", "other", most=HELD_BYTES):
             sides = [_shingles(words(batch.column(x), lower=True), size) for x in ("text", "other")]
             row, code = (np.concatenate(x) for x in zip(*sides, strict=True))
             order = np.lexsort((code, row))

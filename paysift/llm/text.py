@@ -86,14 +86,16 @@ def words(texts: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_S
     return Words(len(texts), data, np.searchsorted(bounds, start, "right") - 1, start, end, hashes)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most SLICE_BYTES of text, or of one row."""
+def slices(batches: Iterator[pa.RecordBatch], *columns: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text in ``columns`` (text), or of one row."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.large_binary()).fill_null(b"")
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        ends = np.zeros(batch.num_rows + 1, np.int64)
+        for column in columns or ("text",):
+            texts = batch.column(column).cast(pa.large_binary()).fill_null(b"")
+            ends += np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 
