@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from paysift.llm.rows import with_ids
-from paysift.llm.text import mix
+from paysift.llm.text import mix, slices
 from paysift.operators.graph import connected_components
 from paysift.session import cut_lineage, release
 
@@ -59,8 +59,6 @@ def _sampled() -> np.ndarray:
 
 
 _STAYS, STEPS = _stays(), _sampled()
-#: Bytes of texts handled at once.
-SLICE_BYTES = 4 << 20
 #: Characters of the runs that near copies must have in common.
 GRAM = 6
 #: Bands of a stretch.
@@ -121,16 +119,6 @@ def walks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return total, samples, sample, shown.view(np.uint64)[:, 0]
 
 
-def _by_bytes(texts: list[bytes]) -> Iterator[list[bytes]]:
-    at, size = 0, 0
-    for k, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
-            yield texts[at:k]
-            at, size = k, 0
-        size += len(text)
-    yield texts[at:]
-
-
 def with_fingerprints(df: DataFrame, names: dict[str, str]) -> DataFrame:
     """``df`` with a fingerprint of each text column in ``names``, which maps them to the new columns.
 
@@ -138,15 +126,14 @@ def with_fingerprints(df: DataFrame, names: dict[str, str]) -> DataFrame:
     null texts count as empty and have an empty one.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, *names):
             columns = {name: [(t or "").encode() for t in batch.column(name).to_pylist()] for name in names}
-            found = {}  # a text that comes more than once is walked once
-            for texts in _by_bytes(list({t: None for column in columns.values() for t in column})):
-                _, samples, sample, shown = walks(texts)
-                shown = mix(np.where(sample < SAMPLES, shown & _SHORT, shown) + np.uint64(1))
-                digits = np.frombuffer(b"0123456789abcdef", np.uint8)[(shown >> np.uint64(60)).astype(np.int64)].tobytes().decode()
-                ends = np.cumsum(samples).tolist()
-                found |= {t: digits[end - n : end] for t, end, n in zip(texts, ends, samples.tolist())}
+            texts = list({t: None for column in columns.values() for t in column})  # a text that comes more than once is walked once
+            _, samples, sample, shown = walks(texts)
+            shown = mix(np.where(sample < SAMPLES, shown & _SHORT, shown) + np.uint64(1))
+            digits = np.frombuffer(b"0123456789abcdef", np.uint8)[(shown >> np.uint64(60)).astype(np.int64)].tobytes().decode()
+            ends = np.cumsum(samples).tolist()
+            found = {t: digits[end - n : end] for t, end, n in zip(texts, ends, samples.tolist())}
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array([found[t] for t in c], pa.string()) for c in columns.values())],
                                              [*batch.schema.names, *names.values()])
 
@@ -234,16 +221,13 @@ def _bands(docs: DataFrame) -> DataFrame:
     The last three stretches that a walk fills give them, so texts of somewhat different length have some in common.
     """
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+        for batch in slices(batches):
+            length, samples, _, shown = walks([(t or "").encode() for t in batch.column("text").to_pylist()])
             out = []
-            for some in _by_bytes(texts):
-                length, samples, _, shown = walks(some)
-                for steps, hashes in zip(length.tolist(), np.split(mix(shown + np.uint64(1)).view(np.int64), np.cumsum(samples)[:-1])):
-                    full = max(0, (steps // FIRST).bit_length() - 1)  # stretches up to this one end before the walk does
-                    chosen = range(max(0, full - 2), full + 1)
-                    out.append([{"stretch": k, "hashes": h[_MIXED].tolist()} for k in chosen
-                                if len(h := hashes[k * SAMPLES : (k + 1) * SAMPLES]) == SAMPLES])
+            for steps, hashes in zip(length.tolist(), np.split(mix(shown + np.uint64(1)).view(np.int64), np.cumsum(samples)[:-1])):
+                full = max(0, (steps // FIRST).bit_length() - 1)  # stretches up to this one end before the walk does
+                out.append([{"stretch": k, "hashes": h[_MIXED].tolist()} for k in range(max(0, full - 2), full + 1)
+                            if len(h := hashes[k * SAMPLES : (k + 1) * SAMPLES]) == SAMPLES])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), batch.column("size"), pa.array(out, kind)],
                                              ["doc_id", "digest", "size", "samples"])
 
