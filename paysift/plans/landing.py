@@ -56,13 +56,16 @@ def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_into(staged: DataFrame, error_table: str) -> DataFrame:
     """Append the invalid records of ``staged`` (unchanged, with reasons) to the Parquet
-    error table at ``error_table``; returns the number quarantined per file.
+    error table at ``error_table``, and the number quarantined per file to the table beside
+    it (``.counts``); returns these numbers.
 
     The rows are materialised once, so the append and the counts agree.
     """
     rejected = cut_lineage(L.quarantine(staged), "quarantine")
     rejected.write.mode("append").parquet(error_table)
-    return rejected.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
+    counts = rejected.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
+    counts.write.mode("append").parquet(error_table.rstrip("/") + ".counts")
+    return counts
 
 
 def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,5 +49,5 @@ def screen(spark: SparkSession, table: DataFrame, out_dir: str, as_of=store.REPO
 
 def screening_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every landed file into a new version of the stored table, then screen it."""
-    table = ingest.ingest_transactions(spark, base_dir)
+    table = ingest.ingest_landed(spark, base_dir)
     return screen(spark, table, fresh_dir(spark, "screening"))

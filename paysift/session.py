@@ -107,3 +107,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``: a note that what precedes it in a job is complete."""
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, True).close()

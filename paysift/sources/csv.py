@@ -8,15 +8,17 @@ fields fails the whole read.
 
 Provenance: each row gets ``file_id`` parsed from its file path and ``line_no``, its
 record number within the file. A multi-line CSV file is never split, so one task reads a
-file front to back and the row order inside a file is the record order.
+file front to back and numbers its rows in record order. The rows are stored with these numbers;
+each file's smallest one turns them into line numbers, without sorting or moving any row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schema import CSV_TEXT_SCHEMA, TEXT_FIELDS
+from paysift.session import cut_lineage
 
 NULL_SENTINEL = "\u0001"
 
@@ -35,14 +37,14 @@ def read_landing_csv(spark: SparkSession, path: str, multiline: bool = True,
                  ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
-    tagged = raw.select(
-        *TEXT_FIELDS,
+    tagged = cut_lineage(raw.select(
         F.regexp_extract(F.col("_metadata.file_path"), file_id_pattern, 1).cast("long").alias("file_id"),
+        *TEXT_FIELDS,
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_seq"),
-    )
-    w = Window.partitionBy("_path").orderBy("_seq")
-    return tagged.select("file_id", F.row_number().over(w).cast("long").alias("line_no"), *TEXT_FIELDS)
+    ), "csv-rows")
+    first = tagged.groupBy("_path").agg(F.min("_seq").alias("_first"))
+    return tagged.join(first, "_path").select("file_id", (F.col("_seq") - F.col("_first") + 1).alias("line_no"), *TEXT_FIELDS)
 
 
 def csv_field(col) -> F.Column:
@@ -61,5 +63,5 @@ def write_landing_csv(records: DataFrame, files: DataFrame, out_dir: str) -> str
     body = records.select("file_id", "line_no", F.concat_ws(",", *[csv_field(c) for c in TEXT_FIELDS]).alias("value"))
     lines = header.unionByName(body)
     (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-     .select("file_id", "value").write.mode("overwrite").partitionBy("file_id").text(out_dir))
+     .select("file_id", "value").write.partitionBy("file_id").text(out_dir))
     return out_dir

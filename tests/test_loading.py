@@ -108,7 +108,7 @@ def test_layout_partitions_by_status_class(spark, small, tmp_path):
     out = ingest.table_layout(spark, small)
     assert out.count() == spark.read.parquet(f"{small}/txn_store.parquet").count()
     target = str(tmp_path / "laid")
-    S.write_clustered(spark.read.parquet(f"{small}/txn_store.parquet"), target, mode="overwrite")
+    S.write_clustered(spark.read.parquet(f"{small}/txn_store.parquet"), target)
     import os
     listed = sorted(n for n in os.listdir(target) if not n.startswith("."))
     assert listed == ["_SUCCESS", "status_class=Failed", "status_class=Success", "status_class=other"]
@@ -118,6 +118,53 @@ def test_layout_partitions_by_status_class(spark, small, tmp_path):
     assert "PartitionFilters: [isnotnull(status_class" in plan and "PushedFilters: [IsNotNull(status)" in plan
 
 
+def without_markers(spark):
+    """Switch success markers off, as some object stores do; returns what to call to switch them on again."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    return lambda: conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_existing_tables_stay_without_success_markers(spark, small, tmp_path):
+    back = without_markers(spark)
+    try:
+        stored = spark.read.parquet(f"{small}/txn_store.parquet")
+        held, empty = str(tmp_path / "held"), str(tmp_path / "empty")
+        S.write_clustered(stored, held)
+        assert not S.ensure_table(spark, held) and S.read_table(spark, held).count() == stored.count()
+        assert S.ensure_table(spark, empty) and not S.ensure_table(spark, empty) and S.read_table(spark, empty).count() == 0
+        assert ingest.ingest_landed(spark, small).count() > stored.count()
+        assert ingest.append_new_rows(spark, small).count() > 0
+    finally:
+        back()
+
+
+def test_number_of_files_follows_from_the_bytes(spark, small):
+    stored = spark.read.parquet(f"{small}/txn_store.parquet")
+    twice = stored.unionByName(stored)
+    once, more = S.range_count(stored, 4096), S.range_count(twice, 4096)
+    assert once > 10 and 2 * once - 3 <= more <= 2 * once and S.range_count(stored) <= 3
+
+
+@pytest.mark.parametrize("stop", ["append", "report"])
+def test_stopped_load_is_finished_by_the_next(spark, golden, monkeypatch, stop):
+    staged, files, target = golden
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    S.ensure_table(spark, target)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(*(S, "write_clustered") if stop == "append" else (ingest, "reconcile"), stopped)
+        ingest.ingest(spark, staged, files, target)
+    assert S.read_table(spark, target).count() == (0 if stop == "append" else 8)
+    again = ingest.ingest(spark, staged, files, target).collect()[0]
+    assert again.inserted == 0
+    table = S.read_table(spark, target)
+    assert table.count() == table.select("transaction_id").distinct().count() == 8
+    assert [(r.load, r.staged, r.inserted) for r in ingest.load_reports(spark, target).orderBy("load").collect()] == [(0, 13, 8), (1, 13, 0)]
+
+
 def test_quarantine_appends_and_counts_per_file(spark, small, tmp_path):
     from paysift.plans import landing
     from paysift.sources import tables
@@ -126,6 +173,7 @@ def test_quarantine_appends_and_counts_per_file(spark, small, tmp_path):
     counts = {r.file_id: r.quarantined for r in landing.quarantine_into(staged, table).collect()}
     stored = spark.read.parquet(table)
     assert stored.count() == sum(counts.values())
+    assert {r.file_id: r.quarantined for r in spark.read.parquet(table + ".counts").collect()} == counts
     kept = {r.file_id: r["count"] for r in L.clean_rows(staged).groupBy("file_id").count().collect()}
     landed = {r.file_id: r["count"] for r in staged.groupBy("file_id").count().collect()}
     assert all(landed[f] == kept.get(f, 0) + counts.get(f, 0) for f in landed)
@@ -157,7 +205,7 @@ def test_results_do_not_depend_on_partitioning(spark, small):
             outs.append([
                 sorted(map(tuple, store.sort_desc(spark, small).collect())),
                 sorted(map(tuple, landing.dedup_first(spark, small).collect())),
-                sorted(map(tuple, ingest.ingest_transactions(spark, small).collect()), key=lambda r: r[0]),
+                sorted(map(tuple, ingest.ingest_landed(spark, small).collect()), key=lambda r: r[0]),
             ])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved)
