@@ -25,7 +25,7 @@ TURNS, SEEDS, TRUST = 3, 5, 0.8
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 # The lookbehinds only skip places where a match would have begun earlier, which keeps the search linear.
-_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"  # the last + keeps Java from recursing
 _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9][0-9 -]*[0-9]"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"

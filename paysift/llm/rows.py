@@ -13,9 +13,9 @@ BROADCAST_IDS = 1 << 21
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not among ``ids``, a table with that one column."""
-    ids = cut_lineage(ids.select(F.col("doc_id").alias("_gone")), "gone")
+    ids = cut_lineage(ids.select("doc_id"), "gone")
     gone = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+    return docs.join(gone, "doc_id", "left_anti")
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

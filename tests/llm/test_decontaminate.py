@@ -66,3 +66,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.contaminated for r in contamination(docs, none).collect()] == [False]
     assert contamination(docs.limit(0), none).collect() == []
+
+
+def test_any_column_name_may_stand_beside_the_id(spark):
+    from paysift.llm.rows import without_ids
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "doc_id long, _gone string")
+    left = without_ids(docs, docs.where("doc_id = 1"))
+    assert sorted(left.collect(), key=str) == sorted(docs.where("doc_id is null or doc_id = 2").collect(), key=str) and left.columns == docs.columns

@@ -27,7 +27,7 @@ def plain(text):
 
 TEXTS = [None, "", "é😀 a.b@c.de, x@y, a@b.cd%x@y.z a@b..c q@w.e.", "1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.4 1.2.3 9.9.9.9999999999999999999999999999999999999999999",
          "4111 1111 1111 1111 4111-1111-1111-1111  4111  1111 4111111111111111 - 41111111111111112", "+1 (017) 555-7713. ++49 30 123456789 +1 2 +12345678901234567",
-         "12 " * 9000, "7" * 50_000, "a." * 30_000 + "@", "+1 " + "( " * 9000, "4111 1111 1111 1111+1 234 567 890@b.co"]
+         "12 " * 9000, "7" * 50_000, "a." * 30_000 + "@", "a@b" + ".c" * 20_000, "+1 " + "( " * 9000, "4111 1111 1111 1111+1 234 567 890@b.co"]
 
 
 def test_known_forms(spark):
