@@ -30,6 +30,11 @@ def store(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "txn_store").select(*STORE_COLUMNS)
 
 
+def store_prior(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An earlier version of the stored transactions table."""
+    return table(spark, base_dir, "txn_store_prior").select(*STORE_COLUMNS)
+
+
 def fraud_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraud reports: report_id, transaction_id, reported_at, channel, is_fraud, note."""
     return table(spark, base_dir, "fraud_reports")
