@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm.rows import with_ids
-from paysift.llm.text import Words, mix, slices, windows, words
+from paysift.llm.text import HELD_BYTES, Words, mix, slices, windows, words
 from paysift.operators.graph import connected_components
 from paysift.session import cut_lineage, release
 from paysift.sources.tables import table
@@ -35,9 +35,6 @@ from paysift.sources.tables import table
 #: Entries of the table of shingle counts.
 COUNTERS = 1 << 18
 
-#: Bytes of text whose shingles are held at once; each byte takes dozens of them.
-HELD_BYTES = 1 << 20
-
 #: 64-bit numbers that hold a set's parities.
 PARITY_WORDS = 8
 

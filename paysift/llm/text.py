@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone and whole.
 SLICE_BYTES = 4 << 20
+#: The same where each byte of text takes dozens more at once.
+HELD_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm.text import Words, slices, words
+from paysift.llm.text import HELD_BYTES, Words, slices, words
 from paysift.sources.tables import table
 
 #: Labelled documents: most of each class for the counts, and most for the regression.
@@ -83,7 +83,7 @@ def _endings(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, most=HELD_BYTES):
             keys, _, _ = _grams(words(batch.column("text"), True, SEPARATORS))
             known = np.union1d(known, keys & SHORT)
         yield pa.RecordBatch.from_arrays([pa.array(known)], ["gram"])
@@ -180,7 +180,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=HELD_BYTES):
             found = words(batch.column("text"), True, SEPARATORS)
             toxic = batch.column("toxic").to_numpy()[found.text] if len(found.text) else np.zeros(0, int)
             keys, owner, which = _grams(found) if len(found.hash) else [np.zeros(0, np.int64)] * 3
@@ -195,7 +195,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     model = Model(*_levels(counts, docs), np.zeros(4))
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=HELD_BYTES):
             x = _figures(words(batch.column("text"), True, SEPARATORS), model)
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(x[:, k]) for k in range(4))], list("yabcd"))
 
@@ -215,7 +215,7 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=HELD_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(batch.column("text"), shared.value))],
                                              ["doc_id", "score"])
 
@@ -227,7 +227,7 @@ def without_toxic(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=HELD_BYTES):
             yield batch.filter(pa.array(_scores(batch.column("text"), shared.value) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
