@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.plans import geo, ingest, store
+from paysift.plans.findings import cell_name
 from paysift.session import cut_lineage, fresh_dir
 
 PREVIEW_ROWS = 10
@@ -34,12 +35,10 @@ def screen(spark: SparkSession, table: DataFrame, out_dir: str, as_of=store.REPO
     top = cut_lineage(store.top_agents_frame(table, as_of=as_of))
     for name, df in (("far_location_users", far), ("failure_hotspots", hot), ("top_agents", top)):
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    cell = F.when(F.col("grid_lat").isNull(), F.lit("NULL,NULL")).otherwise(
-        F.format_string("%.1f,%.1f", F.col("grid_lat"), F.col("grid_lon")))
     lines = [
         _report("far_location_users", far, [F.col("max_distance_meters").desc(), F.col("email").asc()],
                 F.col("email"), F.format_string("%.3f", F.col("max_distance_meters")), PREVIEW_ROWS),
-        _report("failure_hotspots", hot, geo._hotspot_order(), cell,
+        _report("failure_hotspots", hot, geo._hotspot_order(), cell_name(),
                 F.col("failed_transaction_count").cast("string"), PREVIEW_ROWS),
         _report("top_agents", top, store._agent_order("total_transaction_amount"), F.col("agent_name"),
                 F.col("total_transaction_amount").cast("string"), None),
