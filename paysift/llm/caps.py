@@ -130,11 +130,12 @@ def near_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
     up. ``n_links`` counts the vectors linked directly, ``component_id`` is the smallest
     vec_id that links reach, and ``kept`` marks it. Null, empty and zero vectors and those
     with null, infinite or NaN components are linked with nothing; so are vectors of different
-    length. Other columns are not read; an empty table gives an empty one.
+    length. Rows without vec_id are not compared: they have no links and no component and are not
+    kept. Rows with the same vec_id count as several vectors. Other columns are not read; an empty table gives an empty one.
     """
     kind = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
     rows = rows.select("vec_id", "label", F.col("embedding").cast(kind).alias("embedding"))
-    sound = rows.where(F.col("label").isNotNull() & (F.size("embedding") > 0)
+    sound = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0)
                        & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0))
     distinct = cut_lineage(sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")),
@@ -199,9 +200,9 @@ def near_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
                     .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                             F.coalesce("component", "first").alias("component"))
     result = rows.join(known, ["label", "embedding"], "left") \
-                 .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                         F.coalesce("component", "vec_id").cast("long").alias("component_id")) \
-                 .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+                 .select("vec_id", F.when(F.col("vec_id").isNull() | F.col("n_links").isNull(), 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
+                         F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id")).cast("long").alias("component_id")) \
+                 .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
     release(full)
     return result
 

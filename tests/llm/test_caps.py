@@ -86,3 +86,9 @@ def test_whole_table(spark, data_root):
 
 def test_empty_table(spark):
     assert caps.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_rows_without_id(spark):
+    rows = [(None, 1, [1.0, 0.0]), (None, 1, [1.0, 0.01]), (4, 1, [1.0, 0.0]), (5, 1, [1.0, 0.01]), (None, None, None)]
+    got = caps.near_vectors(spark.createDataFrame(rows, "vec_id long, label long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got), key=repr) == [(4, 1, 4, True), (5, 1, 4, False)] + [(None, 0, None, False)] * 3
