@@ -193,3 +193,19 @@ def result_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame
     order = [F.col("max_distance_meters").desc(), F.col("email").asc()]
     out = R.preview(users, order, n)
     return out.select(F.col("position").cast("int"), "email", "max_distance_meters", "findings")
+
+
+def agent_location_drift(spark: SparkSession, base_dir: str, min_meters: float = FAR_METRES, accuracy: int = 1000) -> DataFrame:
+    """Months in which an agent's median location lay more than ``min_meters`` from the agent's usual one.
+
+    Medians come from mergeable summaries, so an agent with most of all rows is no burden; their rank is off by at
+    most 1 in ``accuracy`` rows.
+    """
+    rows = tables.store(spark, base_dir).where("created_at is not null") \
+        .select("agent_name", F.trunc("created_at", "month").alias("month"), G.point("lon", "lat").alias("p")).where("p is not null")
+    median = lambda axis, of: F.percentile_approx(F.col(f"p.{axis}").cast("double"), 0.5, accuracy).alias(f"{of}_{axis}")
+    usual = rows.groupBy(F.col("agent_name").alias("agent")).agg(median("lat", "usual"), median("lon", "usual"))
+    months = rows.groupBy("agent_name", "month").agg(F.count(F.lit(1)).alias("txn_count"), median("lat", "month"), median("lon", "month"))
+    both = months.join(usual, F.col("agent_name").eqNullSafe(F.col("agent")))
+    return G.with_geodesic(both, "usual_lat", "usual_lon", "month_lat", "month_lon", "drift_m").where(F.col("drift_m") > min_meters) \
+            .select("agent_name", "month", "txn_count", "usual_lat", "usual_lon", "month_lat", "month_lon", "drift_m")

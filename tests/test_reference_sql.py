@@ -7,7 +7,7 @@ import pytest
 from paysift.plans.sql import names
 from tests.compare_util import compare
 
-JOB_MODULES = ["landing", "store", "geo", "ingest", "versions", "activity"]
+JOB_MODULES = ["landing", "store", "geo", "ingest", "versions", "activity", "fraud"]
 SLOW = {"ordered_pair_join"}
 
 
