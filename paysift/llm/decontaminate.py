@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm.rows import with_ids, without_ids
+from paysift.llm.rows import document_key, with_ids, without_documents
 from paysift.session import cut_lineage
 from paysift.sources.tables import table
 
@@ -69,42 +69,44 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> Dat
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, percent: int = 5) -> DataFrame:
-    """Per document: doc_id, n_words, n_hit, items (ids as strings, sorted), spans and contaminated.
+    """Per document: doc_id, n_words, n_hit, items (ids as strings, sorted), spans, contaminated and its key.
 
     A window is ``size`` consecutive words of a benchmark item; an item of fewer words is one
     window. Document words inside any occurrence of a window are hit, ``spans`` lists the
     occurrences as (start, length) in words, and a document is contaminated when at least
     ``percent`` of its words are hit, and not none. Null, empty and wordless texts have no
     words and are clean; so is everything when the benchmark is empty. Rows with the same
-    doc_id share their hits; other columns are not read.
+    doc_id share their hits, rows without doc_id go by their text; other columns are not read.
     """
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("document", document_key())
     span = F.struct("start", "length")
-    found = benchmark_hits(docs, benchmark, size).groupBy("doc_id").agg(
+    found = benchmark_hits(docs.select(F.col("document").alias("doc_id"), "text"), benchmark, size).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     end = lambda s: s["start"] + s["length"]
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")), lambda seen, s: F.struct(
         (seen["n"] + F.greatest(F.lit(0), end(s) - F.greatest(seen["upto"], s["start"]))).alias("n"),
         F.greatest(seen["upto"], end(s)).alias("upto")))["n"]
     found = found.select(F.col("doc_id").alias("hit_id"), "spans", "items", covered.cast("long").alias("n_hit"))
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
-    return counted.join(found, F.col("doc_id") == F.col("hit_id"), "left") \
-                  .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    counted = docs.select("doc_id", "document", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    return counted.join(found, F.col("document") == F.col("hit_id"), "left") \
+                  .select("doc_id", "document", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                           F.coalesce("items", F.array().cast("array<string>")).alias("items"), "spans") \
                   .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 13, percent: int = 5) -> DataFrame:
     """The documents, as given, that are not contaminated."""
-    return without_ids(docs, contamination(docs, benchmark, size, percent).where("contaminated"))
+    return without_documents(docs, contamination(docs, benchmark, size, percent).where("contaminated").select("document"))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
     """All documents, with the words that any benchmark window covers cut out of their texts."""
-    spans = contamination(docs, benchmark, size).where("spans is not null").select(F.struct("doc_id", "spans").alias("_hit"))
+    spans = contamination(docs, benchmark, size).where("spans is not null").dropDuplicates(["document"]) \
+        .select(F.struct("document", "spans").alias("_hit"))
     pieces = F.regexp_extract_all("text", F.lit(f"(?:^{BETWEEN}*)?{WORD}{BETWEEN}*"), F.lit(0))  # word by word
     clean = F.filter(pieces, lambda piece, at: ~F.exists("_hit.spans", lambda s: (at >= s["start"]) & (at < s["start"] + s["length"])))
     text = F.when(F.col("_hit").isNull(), F.col("text")).otherwise(F.array_join(clean, ""))
-    return docs.join(spans, docs["doc_id"] == F.col("_hit.doc_id"), "left") \
+    return docs.join(spans, document_key() == F.col("_hit.document"), "left") \
                .select(*((text if c == "text" else docs[f"`{c}`"]).alias(c) for c in docs.columns))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.session import cut_lineage
@@ -11,6 +11,18 @@ from paysift.session import cut_lineage
 BROADCAST_IDS = 1 << 21
 
 
+def document_key() -> Column:
+    """What tells a document apart: its doc_id, or its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)))
+
+
+def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``document_key`` is not in the one column of ``keys``."""
+    keys = cut_lineage(keys.distinct(), "gone")
+    gone = F.broadcast(keys) if keys.count() <= BROADCAST_IDS // 4 else keys
+    return docs.join(gone, document_key() == gone[gone.columns[0]], "left_anti")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not among ``ids``, a table with that one column."""
     ids = cut_lineage(ids.select("doc_id"), "gone")

@@ -68,6 +68,18 @@ def test_empty_tables(spark):
     assert contamination(docs.limit(0), none).collect() == []
 
 
+def test_missing_and_repeated_ids(spark):
+    item = " ".join(f"w{k}" for k in range(15))
+    rows = [(None, item), (None, item), (None, "clean text"), (None, None), (1, item), (1, item), (2, "other " * 300 + item)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, document string").repartition(3)
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_hit, r.contaminated) for r in contamination(docs, bench).collect())
+    assert got == [(0, 0, False), (0, 0, False), (0, 15, True), (0, 15, True), (1, 15, True), (1, 15, True), (2, 15, False)]
+    assert sorted((r.doc_id or 0, r.text or "") for r in without_contaminated(docs, bench).collect()) == [(0, ""), (0, "clean text"), (2, rows[-1][1])]
+    left = without_benchmark_passages(docs, bench)
+    assert left.columns == docs.columns and sorted(len(split(r.text)) for r in left.collect()) == [0, 0, 0, 0, 0, 2, 300]
+
+
 def test_any_column_name_may_stand_beside_the_id(spark):
     from paysift.llm.rows import without_ids
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "doc_id long, _gone string")
