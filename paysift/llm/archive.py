@@ -15,6 +15,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import struct
 import uuid
 import zipfile
@@ -34,11 +35,16 @@ from paysift.sources.tables import table
 DATA, INDEX, PAGE = "archive/data.warc.gz", "indexes/index.tsv", "urn:page:"
 #: Payloads from this size on are archived once; later records refer to the first.
 REVISIT_BYTES = 1000
-#: Bytes of neighbouring records that are read at once.
-RANGE_BYTES = 4 << 20
+#: Bytes of neighbouring records that are read at once, and such ranges that a task reads.
+RANGE_BYTES, TASK_RANGES = 4 << 20, 8
 _DIGEST = "WARC-Payload-Digest"
 
 
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a URI; Spark's names of S3 mean the same store."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP headers but not the payload. Without page_id the record has a random name."""
     name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{PAGE}{page_id}"
@@ -125,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
         batch = next(batches, None)
         if batch is None:
             return
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _open(folder)
         store.create_dir(root, recursive=True)
         name, index, at = f"{uuid.uuid4().hex}.zip", [], 0
         with store.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -153,7 +159,7 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for package in batch.column("package").to_pylist():
-                store, path = fs.FileSystem.from_uri(package)
+                store, path = _open(package)
                 with store.open_input_file(path) as file:
                     found = members(file)
                     start, length = found[INDEX]
@@ -175,7 +181,7 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(row["package"])
+                store, path = _open(row["package"])
                 with store.open_input_file(path) as file:
                     data = file.read_at(sum(row["sizes"]), row["start"])
                 records, at = [], 0
@@ -184,7 +190,11 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
                     at += size
                 yield pa.RecordBatch.from_pylist(records, fields)
 
-    spread = packages.select("package").mapInArrow(ranges, "package string, start long, sizes array<long>").repartition("package", "start")
+    found = cut_lineage(packages.select("package").mapInArrow(ranges, "package string, start long, sizes array<long>"), "ranges")
+    # These rows are tiny and what they stand for is not, so the number of tasks is set and not left to their size.
+    n = found.count()
+    tasks = max(n // TASK_RANGES, min(n, 4 * packages.sparkSession.sparkContext.defaultParallelism), 1)
+    spread = found.repartition(tasks, "package", "start")
     return spread.mapInArrow(read, schema + ", payload binary" * payloads)
 
 

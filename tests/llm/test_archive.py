@@ -4,7 +4,9 @@ import hashlib
 import zipfile
 
 from pyarrow import fs
+from pyspark.sql import functions as F
 
+from paysift.llm import archive
 from paysift.llm.archive import archived_pages, members, read_archives, write_archives
 from paysift.sources.tables import table
 
@@ -42,6 +44,14 @@ def test_null_and_repeated_ids(spark, tmp_path):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_ranges_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "RANGE_BYTES", 1000)
+    pages = spark.range(400).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 256), 20) html").repartition(2)
+    back = read_archives(write_archives(pages, f"file://{tmp_path}"))
+    tasks = back.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and len(tasks) >= 8
+
+
 def test_members_match_the_standard_library(spark, tmp_path, monkeypatch):
     """Both directory forms: the second one is forced by a low limit for classic fields."""
     for name, limit in (("classic", None), ("wide", 10)):
