@@ -111,3 +111,29 @@ def test_closed_form_distance_from_pole_to_pole(spark):
     df = spark.createDataFrame([tuple(map(float, (*a, *b))) for a in places for b in places], "a double, b double, c double, d double")
     rows = df.select(G.sphere_distance("a", "b", "c", "d"), G.geodesic("a", "b", "c", "d")).collect()
     assert all(abs(got - want) <= 0.005 * want + 1e-6 for got, want in rows)
+
+
+def _recorded(monkeypatch, module):
+    """Rows of each table that ``module`` stores on the way."""
+    stored, store = [], module.cut_lineage
+    def keep(df, label="stage"):
+        out = store(df, label)
+        stored.append(out.count())
+        return out
+    monkeypatch.setattr(module, "cut_lineage", keep)
+    return stored
+
+
+@pytest.mark.parametrize("job", [geo.rapid_far_location_users])
+def test_users_with_few_rows_need_no_stored_tables(spark, small, monkeypatch, job):
+    stored = _recorded(monkeypatch, P)
+    assert job(spark, small).count() > 0
+    assert sum(stored) == 0
+
+
+def test_busy_users_get_the_same_answers(spark, small):
+    store = tables.store(spark, small)
+    rapid = [{r.email: (round(r.max_distance_meters, 3), r.pair_count) for r in P.far_pairs_within(store, 24, leaf_pairs=n).collect()} for n in (4, 4096)]
+    assert rapid[0] == rapid[1]
+    pairs = [{(r.first_id, r.second_id): round(r.distance_m, 2) for r in P.far_row_pairs(store, leaf_pairs=n).collect()} for n in (16, 4096)]
+    assert pairs[0].keys() == pairs[1].keys() and all(abs(pairs[0][k] - d) < 0.02 for k, d in pairs[1].items())
