@@ -164,20 +164,7 @@ def approx_far_location_users(spark: SparkSession, base_dir: str, min_meters: fl
 def far_location_pairs(spark: SparkSession, base_dir: str, min_meters: float = FAR_METRES) -> DataFrame:
     """Every ordered pair of one user's rows, first strictly earlier, farther apart than
     ``min_meters`` - the evidence behind the far-location finding."""
-    store = tables.store(spark, base_dir)
-    far = P.far_place_pairs(store, min_meters).select(
-        "email", "p_ly", "p_lx", "q_ly", "q_lx", "d")
-    rows = P.located(store).select("email", "ly", "lx", "transaction_id", "created_at")
-    # Place pairs are unordered; each direction meets the rows at both ends.
-    both = far.unionByName(far.select("email", F.col("q_ly").alias("p_ly"), F.col("q_lx").alias("p_lx"),
-                                      F.col("p_ly").alias("q_ly"), F.col("p_lx").alias("q_lx"), "d"))
-    ra = rows.select("email", F.col("ly").alias("p_ly"), F.col("lx").alias("p_lx"),
-                     F.col("transaction_id").alias("first_id"), F.col("created_at").alias("first_at"))
-    rb = rows.select("email", F.col("ly").alias("q_ly"), F.col("lx").alias("q_lx"),
-                     F.col("transaction_id").alias("second_id"), F.col("created_at").alias("second_at"))
-    out = both.join(ra, ["email", "p_ly", "p_lx"]).join(rb, ["email", "q_ly", "q_lx"])
-    out = out.where(F.col("first_at") < F.col("second_at"))
-    return out.select("email", "first_id", "second_id", "first_at", "second_at", F.col("d").alias("distance_m"))
+    return P.far_row_pairs(tables.store(spark, base_dir), min_meters)
 
 
 def rapid_far_location_users(spark: SparkSession, base_dir: str, max_gap_hours: float = 24.0,
