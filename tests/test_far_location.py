@@ -124,7 +124,7 @@ def _recorded(monkeypatch, module):
     return stored
 
 
-@pytest.mark.parametrize("job", [geo.rapid_far_location_users, geo.far_location_pairs])
+@pytest.mark.parametrize("job", [geo.rapid_far_location_users, geo.far_location_pairs, geo.far_location_users])
 def test_users_with_few_rows_need_no_stored_tables(spark, small, monkeypatch, job):
     stored = _recorded(monkeypatch, P)
     assert job(spark, small).count() > 0
