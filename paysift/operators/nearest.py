@@ -49,6 +49,21 @@ def _metres(straight: Column, radius: float) -> Column:
     return 2 * radius * F.asin(F.least(F.lit(1.0), straight / 2))
 
 
+def far_from_earlier_few(places: DataFrame, threshold: float) -> DataFrame:
+    """Result of ``far_from_earlier`` for users with few places, whose places are compared with all earlier ones.
+
+    ``places`` should be dealt by email; then no pair of places moves.
+    """
+    key = ["email", "ly", "lx"]
+    earlier = places.select("email", F.col("plat").alias("qlat"), F.col("plon").alias("qlon"), F.col("since").alias("before"))
+    angle = central_angle("plat", "plon", "qlat", "qlon")
+    own = places.join(earlier, "email").where("before < since").groupBy(*key, "plat", "plon", "since").agg(F.min(angle).alias("best"))
+    within = angle * R_LOW <= F.col("best") * R_HIGH * (1 + 1e-9) + BOUND_SLACK_M
+    near = own.where(F.col("best") * R_HIGH + BOUND_SLACK_M > threshold).join(earlier, "email").where(F.col("before") < F.col("since")).where(within)
+    return G.with_geodesic(near, "plat", "plon", "qlat", "qlon", "d").groupBy(*key, "since").agg(F.min("d").alias("nearest_m")) \
+            .where(F.col("nearest_m") > threshold)
+
+
 def far_from_earlier(places: DataFrame, threshold: float) -> DataFrame:
     """(email, ly, lx, since, nearest_m) of places more than ``threshold`` metres from all places seen before them.
 

@@ -76,14 +76,19 @@ def velocity_alerts(spark: SparkSession, base_dir: str, max_speed_kmh: float = M
     return velocity_alerts_frame(tables.store(spark, base_dir), max_speed_kmh)
 
 
-def unknown_location_transactions_frame(stored: DataFrame, threshold: float = FAR_METRES) -> DataFrame:
+def unknown_location_transactions_frame(stored: DataFrame, threshold: float = FAR_METRES, few_rows: int = P.LEAF_PAIRS // 4) -> DataFrame:
     """Transactions more than ``threshold`` metres from every place where the user had transacted before.
 
     Only the first transactions at a place can be; a user's very first ones have no past and are left out.
+    Users with more than ``few_rows`` rows are searched cell by cell.
     """
     rows = P.located(stored)
-    places = rows.groupBy("email", "ly", "lx", "plat", "plon").agg(F.min("created_at").alias("since"))
-    far = nearest.far_from_earlier(places, threshold).withColumnRenamed("since", "created_at")
+    first_seen = lambda seen: seen.groupBy("email", "ly", "lx", "plat", "plon").agg(F.min("created_at").alias("since"))
+    few, busy = P.by_activity(rows, few_rows)
+    far = nearest.far_from_earlier_few(first_seen(few.repartition("email")), threshold)
+    if busy is not None:
+        far = far.unionByName(nearest.far_from_earlier(first_seen(busy), threshold))
+    far = far.withColumnRenamed("since", "created_at")
     return rows.join(far, ["email", "ly", "lx", "created_at"]).select("transaction_id", "email", "created_at", "nearest_m")
 
 

@@ -81,6 +81,7 @@ def test_new_places(stored, threshold):
             past = [o for o in rows if o[0] < row[0]]
             if past and (d := metres(row, past).min()) > threshold:
                 want[row[1]] = d
-    got = {r.transaction_id: r.nearest_m for r in activity.unknown_location_transactions_frame(stored, threshold).collect()}
-    assert want and got.keys() == want.keys()
-    assert all(got[k] == pytest.approx(want[k], abs=1e-3) for k in want)
+    for few_rows in (0, 1024):  # all users searched cell by cell, or place by place
+        got = {r.transaction_id: r.nearest_m for r in activity.unknown_location_transactions_frame(stored, threshold, few_rows).collect()}
+        assert want and got.keys() == want.keys()
+        assert all(got[k] == pytest.approx(want[k], abs=1e-3) for k in want)
