@@ -133,7 +133,8 @@ def exposure(stored: DataFrame, frauds: DataFrame) -> DataFrame:
 
     A walk ends at each user with probability one half. Otherwise it goes on by a random row of the user to its phone
     number or agent, equally likely (the phone if there is no agent), and from there to the user of a random row with the same value.
-    Every step is two joins with the stored shares of users and values. Steps go on until none adds
+    Every step is two joins with the shares of users and values, which stay dealt by user and by value, so only
+    the walks move. Steps go on until none adds
     more than SETTLED to any user's exposure, which also means that no new users are reached.
     """
     rows = stored.select("transaction_id", "email", "phone_number", "agent_name")
@@ -142,22 +143,29 @@ def exposure(stored: DataFrame, frauds: DataFrame) -> DataFrame:
                              F.struct(F.lit("agent").alias("kind"), F.col("agent_name").alias("value"), F.lit(0.5).alias("odds")))).alias("way")
     links = rows.select("email", ways).select("email", "way.*").where("value is not null") \
                 .groupBy("email", "kind", "value").agg(F.sum("odds").alias("odds"), F.count(F.lit(1)).alias("n"))
-    users = cut_lineage(rows.groupBy("email").agg(F.count(F.lit(1)).alias("rows")), "users")
-    values = links.groupBy("kind", "value").agg(F.sum("n").alias("of"))
+    number = F.monotonically_increasing_id()
+    users = cut_lineage(rows.groupBy("email").agg(F.count(F.lit(1)).alias("rows")).withColumn("user", number), "users")
+    values = cut_lineage(links.groupBy("kind", "value").agg(F.sum("n").alias("of")).withColumn("detail", number), "details")
     links = cut_lineage(links.join(users, "email").join(values, ["kind", "value"])
-                        .select("email", "kind", "value", (F.col("odds") / F.col("rows")).alias("leave"), (F.col("n") / F.col("of")).alias("arrive")), "links")
-    starts = rows.join(frauds, "transaction_id").groupBy("email").agg(F.count(F.lit(1)).alias("n"))
+                        .select("user", "detail", (F.col("odds") / F.col("rows")).alias("leave"), (F.col("n") / F.col("of")).alias("arrive")), "links")
+    parts = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaving = links.select("user", "detail", "leave").repartition(parts, "user").persist()
+    arriving = links.select("user", "detail", "arrive").repartition(parts, "detail").persist()
+    starts = rows.join(frauds, "transaction_id").groupBy("email").agg(F.count(F.lit(1)).alias("n")).join(users, "email")
     n_frauds = starts.agg(F.sum("n")).first()[0] or 1
-    state = cut_lineage(starts.select("email", (F.col("n") / n_frauds).alias("here"), (F.col("n") / n_frauds / 2).alias("exposure")), "walk")
+    state = cut_lineage(starts.select("user", (F.col("n") / n_frauds).alias("here"), (F.col("n") / n_frauds / 2).alias("exposure")), "walk")
     while not state.where(F.col("here") > SETTLED * F.col("exposure")).isEmpty():
-        at_values = state.join(links, "email").groupBy("kind", "value").agg((F.sum(F.col("here") * F.col("leave")) / 2).alias("there"))
-        moved = at_values.join(links, ["kind", "value"]).groupBy("email").agg(F.sum(F.col("there") * F.col("arrive")).alias("here"))
+        there = state.where("here > 0").join(leaving, "user").groupBy("detail").agg((F.sum(F.col("here") * F.col("leave")) / 2).alias("there"))
+        moved = there.join(arriving, "detail").groupBy("user").agg(F.sum(F.col("there") * F.col("arrive")).alias("here"))
         total = F.coalesce("exposure", F.lit(0.0)) + F.coalesce("here", F.lit(0.0)) / 2
-        earlier, state = state, cut_lineage(state.drop("here").join(moved, "email", "full").select("email", F.coalesce("here", F.lit(0.0)).alias("here"), total.alias("exposure")), "walk")
+        earlier, state = state, cut_lineage(state.drop("here").join(moved, "user", "full").select("user", F.coalesce("here", F.lit(0.0)).alias("here"), total.alias("exposure")), "walk")
         release(earlier)
+    for held in (leaving, arriving):
+        held.unpersist()
+    release(links)
     share = F.col("rows") / F.lit(float(users.agg(F.sum("rows")).first()[0] or 1))
     ends = F.coalesce("exposure", F.lit(0.0))
-    return users.join(state, "email", "left").select("email", ends.alias("exposure"), (ends / share).alias("lift"))
+    return users.join(state, "user", "left").select("email", ends.alias("exposure"), (ends / share).alias("lift"))
 
 
 def fraud_exposure(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -117,3 +117,12 @@ def test_location_drift(spark, base):
     got = {(r.agent_name, r.month): tuple(r)[2:] for r in geo.agent_location_drift(spark, base, accuracy=100_000).collect()}
     assert want and got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-3) for k in want)
+
+
+def test_walks_store_numbers_only(spark, data_root, monkeypatch):
+    """Each step stores every user reached, so it names them by a number."""
+    steps, store = [], fraud.cut_lineage
+    monkeypatch.setattr(fraud, "cut_lineage", lambda df, label="stage": steps.append((label, dict(df.dtypes))) or store(df, label))
+    assert fraud.fraud_exposure(spark, f"{data_root}/sf0.001").count() > 0
+    walks = [types for label, types in steps if label == "walk"]
+    assert walks and all("string" not in types.values() for types in walks)
