@@ -115,3 +115,11 @@ def test_fraud_model_ranks_fraud_above_genuine(spark, data_root):
     scores = model.score(summary.model, feats)
     assert scores.count() == store.count()
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+
+
+def test_fit_works_out_features_once(spark, data_root, tmp_path, monkeypatch):
+    stored, store = [], model.cut_lineage
+    monkeypatch.setattr(model, "cut_lineage", lambda df, label="stage": stored.append(label) or store(df, label))
+    base = f"{data_root}/sf0.01"
+    summary, _ = model.train(tables.store(spark, base), tables.fraud_reports(spark, base), str(tmp_path / "model"))
+    assert stored == ["labelled"] and summary.train_rows > 0
