@@ -9,7 +9,7 @@ fields fails the whole read.
 Provenance: each row gets ``file_id`` parsed from its file path and ``line_no``, its
 record number within the file. A multi-line CSV file is never split, so one task reads a
 file front to back and numbers its rows in record order. The rows are stored with these numbers;
-each file's smallest one turns them into line numbers, without sorting or moving any row.
+each file's smallest one, sent to all tasks, turns them into line numbers, without sorting or moving any row.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def read_landing_csv(spark: SparkSession, path: str, multiline: bool = True,
         F.monotonically_increasing_id().alias("_seq"),
     ), "csv-rows")
     first = tagged.groupBy("_path").agg(F.min("_seq").alias("_first"))
-    return tagged.join(first, "_path").select("file_id", (F.col("_seq") - F.col("_first") + 1).alias("line_no"), *TEXT_FIELDS)
+    return tagged.join(F.broadcast(first), "_path").select("file_id", (F.col("_seq") - F.col("_first") + 1).alias("line_no"), *TEXT_FIELDS)
 
 
 def csv_field(col) -> F.Column:
