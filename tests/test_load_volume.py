@@ -1,6 +1,7 @@
 """Loading moves no more rows than it needs to."""
 
-from paysift.sources import csv, tables
+from paysift.plans import ingest
+from paysift.sources import csv, store, tables
 
 
 def test_line_numbers_move_no_rows(spark, small, tmp_path):
@@ -11,3 +12,10 @@ def test_line_numbers_move_no_rows(spark, small, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_merged_rows_are_not_merged_to_be_measured(spark, small, tmp_path, monkeypatch):
+    plans, measure = [], store.range_count
+    monkeypatch.setattr(store, "range_count", lambda rows, size: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or measure(rows, size))
+    ingest.merge_into_new(spark, tables.landing(spark, small), tables.landing_files(spark, small), tables.store(spark, small), str(tmp_path / "merged"))
+    assert len(plans) == 1 and "Join" not in plans[0]
