@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.functions import cleaning as C
 from paysift.operators import dedup
 from paysift.operators import landing as L
 from paysift.plans import ingest
@@ -31,8 +30,8 @@ def repaired_records(staged: DataFrame, files: DataFrame, stored: DataFrame) ->
     ``files`` (file_id, arrived_at) holds the files that loaded. Records without transaction id or
     with a timestamp that does not parse stay out.
     """
-    bad_time = C.timestamp_is_bad("created_at") | C.timestamp_is_bad("updated_at")
-    failing = L.with_validation(staged).where((F.col("phone_ok") != F.col("email_ok")) & F.col("transaction_id").isNotNull() & ~bad_time)
+    failing = L.with_validation(staged).where((F.col("phone_ok") != F.col("email_ok")) & F.col("transaction_id").isNotNull())
+    failing = L.with_typed(failing).where(~L.unparsed(L.TIME_FIELDS))
     shaped = L.shaped_columns()
     failing = dedup.with_file_order(failing.select("file_id", "line_no", F.when(F.col("phone_ok"), "email").otherwise("phone").alias("repaired"), *shaped), files)
     out = []

@@ -1,5 +1,10 @@
-"""Loading moves no more rows than it needs to."""
+"""Loading moves no more rows than it needs to, and checks them with compiled code."""
 
+import re
+
+import pytest
+
+from paysift.operators import landing as L
 from paysift.plans import ingest
 from paysift.sources import csv, store, tables
 
@@ -19,3 +24,11 @@ def test_merged_rows_are_not_merged_to_be_measured(spark, small, tmp_path, monke
     monkeypatch.setattr(store, "range_count", lambda rows, size: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or measure(rows, size))
     ingest.merge_into_new(spark, tables.landing(spark, small), tables.landing_files(spark, small), tables.store(spark, small), str(tmp_path / "merged"))
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+@pytest.mark.parametrize("job", [L.with_load_checks, L.clean_rows, L.quarantine])
+def test_generated_checks_are_short_enough_to_compile(spark, small, job):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = job(tables.landing(spark, small))._jdf.queryExecution().explainString(mode)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
