@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from paysift.operators import dedup
 from paysift.operators import landing as L
 from paysift.plans import ingest
 from paysift.sources import csv, store, tables
@@ -32,3 +33,22 @@ def test_generated_checks_are_short_enough_to_compile(spark, small, job):
     code = job(tables.landing(spark, small))._jdf.queryExecution().explainString(mode)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
+
+
+def test_copies_and_appends_are_not_dealt_out(spark, small, monkeypatch):
+    def dealt(*args):
+        raise AssertionError("measured to be dealt out")
+
+    monkeypatch.setattr(store, "range_count", dealt)
+    stored = tables.store(spark, small)
+    loaded = ingest.ingest_landed(spark, small)
+    assert loaded.count() > stored.count() and stored.exceptAll(loaded).count() == 0
+
+
+def test_order_of_arrival_moves_no_records(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        plan = dedup.with_file_order(tables.landing(spark, small), tables.landing_files(spark, small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
