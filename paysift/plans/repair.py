@@ -50,10 +50,11 @@ def repair_into(staged: DataFrame, files: DataFrame, target: str, error_table: s
     """
     spark = staged.sparkSession
     stored = S.read_table(spark, target)
-    repaired = cut_lineage(repaired_records(staged, files, stored), "repaired")
+    rejected = cut_lineage(L.quarantine(staged), "rejected")  # few of all records, so only these are looked at again
+    repaired = cut_lineage(repaired_records(rejected, files, stored), "repaired")
     first = dedup.first_per_key(repaired, "transaction_id", ingest.FILE_ORDER, ["repaired", *STORE_COLUMNS])
     added = cut_lineage(dedup.unseen(first, stored, "transaction_id").select(*STORE_COLUMNS, "repaired"), "added")
-    L.quarantine(staged).join(repaired.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti").write.mode("append").parquet(error_table)
+    rejected.join(repaired.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti").write.mode("append").parquet(error_table)
     S.write_clustered(added, target, mode="append", deal=False)
     return added
 

@@ -6,7 +6,7 @@ import pytest
 
 from paysift.operators import dedup
 from paysift.operators import landing as L
-from paysift.plans import ingest
+from paysift.plans import ingest, repair
 from paysift.sources import csv, store, tables
 
 
@@ -52,3 +52,11 @@ def test_order_of_arrival_moves_no_records(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_repairs_check_rejected_records_only(spark, small, monkeypatch):
+    seen, repaired_records = [], repair.repaired_records
+    monkeypatch.setattr(repair, "repaired_records", lambda records, *rest: seen.append(records.count()) or repaired_records(records, *rest))
+    repair.quarantine_repair(spark, small)
+    staged = tables.landing(spark, small)
+    assert seen == [L.quarantine(staged).count()] and 0 < seen[0] < staged.count()
